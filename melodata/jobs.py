@@ -9,7 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from melodata.operators import kpis, plays, ranking
+from melodata.operators import (
+    artists,
+    catalogue,
+    eventtime,
+    kpis,
+    listeners,
+    plays,
+    profiles,
+    quality,
+    ranking,
+    sketches,
+)
+from melodata.session import checkpoint_root
 from melodata.sources import tables
 
 
@@ -36,3 +48,216 @@ def top_genres_report(spark: SparkSession, root: str) -> DataFrame:
 def track_daily_counts_table(spark: SparkSession, root: str) -> DataFrame:
     """Plays per listen date, genre and track."""
     return kpis.track_daily_counts(plays_table(spark, root))
+
+
+def _plays_with(spark: SparkSession, root: str, *song_columns: str) -> DataFrame:
+    return plays.build_plays(
+        tables.read_listens(spark, root), tables.read_songs(spark, root), song_columns=song_columns
+    )
+
+
+def latest_profiles_table(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's latest landed profile."""
+    return profiles.latest_user_profiles(tables.read_users(spark, root))
+
+
+def user_profile_history_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct version of each listener profile with its validity interval."""
+    return profiles.user_profile_history(tables.read_users(spark, root))
+
+
+def user_country_table(spark: SparkSession, root: str) -> DataFrame:
+    """Raw country spellings mapped to one canonical form, with counts."""
+    return profiles.user_country_normalization(tables.read_users(spark, root))
+
+
+def listener_genre_profile_table(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener and genre: plays, minutes and share of the listener's plays."""
+    return listeners.listener_genre_profile(plays_table(spark, root))
+
+
+def country_genre_kpis_table(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and listeners per listener country (latest profile) and genre."""
+    return listeners.country_genre_kpis(plays_table(spark, root), latest_profiles_table(spark, root))
+
+
+def artist_daily_plays_table(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and listeners per listen date and individual credited artist."""
+    return artists.artist_daily_plays(_plays_with(spark, root, "artists"))
+
+
+def top_artists_per_genre_table(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most played artists of each genre."""
+    return artists.top_artists_per_genre(_plays_with(spark, root, "artists"))
+
+
+def genre_rolling_7day_table(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing seven-day plays and listeners per genre and date."""
+    return kpis.genre_rolling_7day(plays_table(spark, root))
+
+
+def genre_day_over_day_table(spark: SparkSession, root: str) -> DataFrame:
+    """Each genre's daily plays against the previous calendar day."""
+    return kpis.genre_day_over_day(genre_kpis_report(spark, root))
+
+
+def genre_share_of_day_table(spark: SparkSession, root: str) -> DataFrame:
+    """Each genre's share of its date's plays."""
+    return kpis.genre_share_of_day(genre_kpis_report(spark, root))
+
+
+def genre_kpis_rollup_table(spark: SparkSession, root: str) -> DataFrame:
+    """Genre KPIs per week, per genre and in total."""
+    return kpis.genre_kpis_rollup(plays_table(spark, root))
+
+
+def new_vs_returning_table(spark: SparkSession, root: str) -> DataFrame:
+    """Per date, first-time and returning listeners."""
+    return listeners.new_vs_returning_listeners(tables.read_listens(spark, root))
+
+
+def weekly_retention_table(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly retention of listeners by week of first play."""
+    return listeners.weekly_retention_cohorts(tables.read_listens(spark, root))
+
+
+def listener_streaks_table(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's longest run of consecutive active days."""
+    return listeners.listener_daily_streaks(tables.read_listens(spark, root))
+
+
+def listening_sessions_table(spark: SparkSession, root: str) -> DataFrame:
+    """Listening sessions split by gaps over thirty minutes."""
+    return listeners.listening_sessions(tables.read_listens(spark, root))
+
+
+def signup_cohort_table(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and listeners per sign-up month and listen month."""
+    return listeners.signup_cohort_plays(
+        tables.read_listens(spark, root), latest_profiles_table(spark, root)
+    )
+
+
+def hourly_histogram_table(spark: SparkSession, root: str) -> DataFrame:
+    """Plays per UTC hour of day and genre."""
+    listens = tables.read_listens(spark, root)
+    timed = plays.build_plays(listens, tables.read_songs(spark, root), listen_columns=("listen_time",))
+    return eventtime.hourly_listen_histogram(timed)
+
+
+def trending_tracks_table(spark: SparkSession, root: str) -> DataFrame:
+    """Top five tracks of every 24-hour window sliding by six hours."""
+    return eventtime.trending_tracks_sliding(tables.read_listens(spark, root))
+
+
+def late_plays_watermark_table(spark: SparkSession, root: str) -> DataFrame:
+    """Plays a two-day watermark would drop when files are processed in landing order."""
+    return eventtime.late_plays_beyond_watermark(tables.read_listens(spark, root))
+
+
+def songs_cast_failures_table(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalogue column, values failing conversion to the intended type."""
+    return quality.songs_cast_failures(tables.read_songs(spark, root))
+
+
+def duplicate_listens_table(spark: SparkSession, root: str) -> DataFrame:
+    """Play events occurring more than once."""
+    return quality.duplicate_listen_events(tables.read_listens(spark, root))
+
+
+def orphan_tracks_table(spark: SparkSession, root: str) -> DataFrame:
+    """Listened track ids missing from the catalogue and how they could match."""
+    return quality.orphan_track_listens(tables.read_listens(spark, root), tables.read_songs(spark, root))
+
+
+def unknown_listeners_table(spark: SparkSession, root: str) -> DataFrame:
+    """Per date, plays by NULL or unknown listeners."""
+    return quality.unknown_listener_plays(tables.read_listens(spark, root), tables.read_users(spark, root))
+
+
+def late_arrivals_table(spark: SparkSession, root: str) -> DataFrame:
+    """Distribution of landing lag in days."""
+    return quality.late_listen_arrivals(tables.read_listens(spark, root))
+
+
+def invalid_users_table(spark: SparkSession, root: str) -> DataFrame:
+    """Listener rows with implausible values."""
+    return quality.invalid_user_values(tables.read_users(spark, root))
+
+
+def source_file_stats_table(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed listens file: rows, bad times, date span and listeners."""
+    return quality.source_file_stats(tables.read_listens(spark, root))
+
+
+def typed_listens_table(spark: SparkSession, root: str) -> DataFrame:
+    """Listens with a readable time as typed play events."""
+    typed, _ = quality.typed_listens(tables.read_listens(spark, root))
+    return typed
+
+
+def clean_genre_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw genre label with its report genre."""
+    return catalogue.clean_genre_mapping(tables.read_songs(spark, root))
+
+
+def parse_listen_date_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw listen_time text with its UTC date."""
+    return catalogue.listen_date_mapping(tables.read_listens(spark, root))
+
+
+def duration_minutes_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw duration_ms text as track minutes."""
+    return catalogue.duration_minutes_mapping(tables.read_songs(spark, root))
+
+
+def canonical_songs_table(spark: SparkSession, root: str) -> DataFrame:
+    """One catalogue row per track with its genres."""
+    return catalogue.canonical_song_listing(tables.read_songs(spark, root))
+
+
+def audio_features_table(spark: SparkSession, root: str) -> DataFrame:
+    """Mean audio features per genre."""
+    return catalogue.audio_features_by_genre(tables.read_songs(spark, root))
+
+
+def explicit_share_table(spark: SparkSession, root: str) -> DataFrame:
+    """Share of explicit plays per date and genre."""
+    return catalogue.explicit_share_by_genre(_plays_with(spark, root, "explicit"))
+
+
+def approx_listeners_table(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct listeners per date and genre from mergeable sketches."""
+    return sketches.approx_unique_listeners(sketches.listener_sketches(plays_table(spark, root)))
+
+
+def duration_quantiles_table(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate play-minute quantiles per genre."""
+    return sketches.approx_duration_quantiles(plays_table(spark, root))
+
+
+def heavy_hitters_table(spark: SparkSession, root: str) -> DataFrame:
+    """Tracks holding at least 0.1% of plays."""
+    return sketches.heavy_hitter_tracks(tables.read_listens(spark, root))
+
+
+def sample_plays_table(spark: SparkSession, root: str) -> DataFrame:
+    """A reproducible one-percent sample of plays."""
+    return sketches.sample_plays(tables.read_listens(spark, root), tables.read_songs(spark, root))
+
+
+def distinct_tracks_table(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct tracks per listener."""
+    return sketches.approx_distinct_tracks_per_listener(tables.read_listens(spark, root))
+
+
+def artist_components_table(spark: SparkSession, root: str) -> DataFrame:
+    """Connected groups of collaborating artists."""
+    checkpoint_root(spark)
+    return artists.artist_collaboration_components(tables.read_songs(spark, root))
+
+
+def artist_pagerank_table(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of artists over the collaboration graph."""
+    checkpoint_root(spark)
+    return artists.artist_pagerank(tables.read_songs(spark, root))

@@ -20,13 +20,19 @@ def require_columns(df: DataFrame, table: str, columns: tuple[str, ...]) -> None
         raise MissingColumnsError(f"{table} lacks required columns: {', '.join(missing)}")
 
 
-def build_plays(listens: DataFrame, songs: DataFrame) -> DataFrame:
+def build_plays(
+    listens: DataFrame,
+    songs: DataFrame,
+    listen_columns: tuple[str, ...] = (),
+    song_columns: tuple[str, ...] = (),
+) -> DataFrame:
     """One row per pair of a listen and a songs row with exactly the same track_id.
 
     Listens with a NULL or unknown track drop out; a track listed n times yields n
     rows per play; user ids are kept as given. ``genre`` is the cleaned label,
     ``date`` the UTC listen date (NULL when the time is unreadable, the row stays),
-    ``duration_ms`` the catalogue text unchanged.
+    ``duration_ms`` the catalogue text unchanged. ``listen_columns`` and
+    ``song_columns`` carry further columns of either side through the join.
 
     The catalogue is the small side: Spark broadcasts it when its estimated size is
     under ``spark.sql.autoBroadcastJoinThreshold`` and otherwise plans a sort-merge
@@ -34,15 +40,16 @@ def build_plays(listens: DataFrame, songs: DataFrame) -> DataFrame:
     """
     require_columns(listens, "listens", ("user_id", "track_id", "listen_time"))
     require_columns(songs, "songs", ("track_id", "track_genre", "duration_ms"))
-    catalogue = songs.select("track_id", "track_genre", "duration_ms")
-    return listens.select("user_id", "track_id", "listen_time").join(
-        catalogue, "track_id", "inner"
-    ).select(
+    catalogue = songs.select("track_id", "track_genre", "duration_ms", *song_columns)
+    events = listens.select("user_id", "track_id", "listen_time", *listen_columns)
+    return events.join(catalogue, "track_id", "inner").select(
         F.col("user_id").cast("bigint").alias("user_id"),
         "track_id",
         clean_genre(F.col("track_genre")).alias("genre"),
         listen_date(F.col("listen_time")).alias("date"),
         F.col("duration_ms").cast("string").alias("duration_ms"),
+        *listen_columns,
+        *song_columns,
     )
 
 
