@@ -14,7 +14,6 @@ from melodata.functions.text import archive_path, artist_names, normalize_countr
 from melodata.functions.timeparse import (
     listen_date,
     listen_hour,
-    listen_local_timestamp,
     listen_timestamp,
     utc_date,
     week_start,
@@ -32,7 +31,6 @@ __all__ = [
     "integer_value",
     "listen_date",
     "listen_hour",
-    "listen_local_timestamp",
     "listen_timestamp",
     "ms_to_minutes",
     "normalize_country",

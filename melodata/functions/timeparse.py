@@ -7,9 +7,10 @@ Two layouts are accepted, and both are read as UTC wall-clock time:
   second and an optional trailing ``Z``.
 
 Anything else -- a time alone, impossible dates, words, the empty string -- reads as
-NULL. Every expression is built from fields extracted with regular expressions and
-assembled with ``try_make_timestamp*``, so the result never depends on the session
-time zone and never raises under ANSI mode.
+NULL. One anchored pattern per layout checks the shape; the calendar date is then
+read with ``try_to_date`` (strict: no month 13 or February 30) and the clock fields
+with substrings. The instant is assembled from epoch seconds, so the result never
+depends on the session time zone and never raises under ANSI mode.
 """
 
 from __future__ import annotations
@@ -17,70 +18,62 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-US_LAYOUT = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
-ISO_LAYOUT = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.\d+)?Z?$"
+US_LAYOUT = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$"
+ISO_LAYOUT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?Z?$"
+SECONDS_PER_DAY = 86_400
 
 
-def _fields(text: Column) -> dict[str, Column]:
-    """Year, month, day, hour, minute and seconds of either layout, NULL when neither matches."""
+def _parts(text: Column) -> tuple[Column, Column, Column, Column, Column]:
+    """(date, hour, minute, second, microsecond) of either layout; NULL date when neither matches."""
     is_us = text.rlike(US_LAYOUT)
     is_iso = text.rlike(ISO_LAYOUT)
-
-    def pick(us_group: int | None, iso_group: int) -> Column:
-        iso = F.regexp_extract(text, ISO_LAYOUT, iso_group)
-        us = F.regexp_extract(text, US_LAYOUT, us_group) if us_group else F.lit("0")
-        return F.when(is_us, us).when(is_iso, iso).try_cast("int")
-
-    frac = F.regexp_extract(text, ISO_LAYOUT, 7)
-    # Seconds as decimal(8,6): whole seconds plus up to six fraction digits.
-    iso_seconds = F.concat(
-        F.regexp_extract(text, ISO_LAYOUT, 6),
-        F.when(frac != "", F.substring(frac, 1, 7)).otherwise(F.lit("")),
+    us_clock = F.substring_index(text, " ", -1)
+    date = F.when(is_us, F.try_to_date(F.substring_index(text, " ", 1), "M/d/yyyy")).when(
+        is_iso, F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
     )
-    seconds = (
-        F.when(is_us, F.lit("0")).when(is_iso, iso_seconds).try_cast("decimal(8,6)")
+    hour = F.when(is_us, F.substring_index(us_clock, ":", 1)).otherwise(F.substring(text, 12, 2))
+    minute = F.when(is_us, F.substring_index(us_clock, ":", -1)).otherwise(
+        F.substring(text, 15, 2)
     )
-    return {
-        "year": pick(3, 1),
-        "month": pick(1, 2),
-        "day": pick(2, 3),
-        "hour": pick(4, 4),
-        "minute": pick(5, 5),
-        "second": seconds,
-    }
-
-
-def _valid(f: dict[str, Column]) -> Column:
-    # make_timestamp accepts second 60 (rolling into the next minute); a clock never shows it.
-    return (f["hour"] < 24) & (f["minute"] < 60) & (f["second"] < 60)
-
-
-def listen_timestamp(text: Column) -> Column:
-    """The instant (TIMESTAMP, UTC) a play-time text names, NULL when unreadable."""
-    f = _fields(text)
-    ts = F.try_make_timestamp(
-        f["year"], f["month"], f["day"], f["hour"], f["minute"], f["second"], F.lit("UTC")
+    second = F.when(is_us, F.lit("0")).otherwise(F.substring(text, 18, 2))
+    # Fraction digits after the dot (ISO only), padded or cut to six.
+    fraction = F.rpad(F.regexp_replace(F.substring(text, 21, 64), "Z$", ""), 6, "0")
+    micros = F.when(is_iso & (F.substring(text, 20, 1) == "."), F.substring(fraction, 1, 6)).otherwise(
+        F.lit("0")
+    )
+    return (
+        date,
+        hour.try_cast("int"),
+        minute.try_cast("int"),
+        second.try_cast("int"),
+        micros.try_cast("int"),
     )
-    return F.when(_valid(f), ts)
 
 
-def listen_local_timestamp(text: Column) -> Column:
-    """The UTC wall-clock time (TIMESTAMP_NTZ) of a play-time text, NULL when unreadable."""
-    f = _fields(text)
-    ts = F.try_make_timestamp_ntz(
-        f["year"], f["month"], f["day"], f["hour"], f["minute"], f["second"]
-    )
-    return F.when(_valid(f), ts)
+def _clock_ok(hour: Column, minute: Column, second: Column) -> Column:
+    return (hour < 24) & (minute < 60) & (second < 60)
 
 
 def listen_date(text: Column) -> Column:
     """UTC calendar date of a play-time text, NULL when unreadable."""
-    return listen_local_timestamp(text).cast("date")
+    date, hour, minute, second, _ = _parts(text)
+    return F.when(_clock_ok(hour, minute, second), date)
 
 
 def listen_hour(text: Column) -> Column:
     """UTC hour of day (0-23) of a play-time text, NULL when unreadable."""
-    return F.hour(listen_local_timestamp(text))
+    date, hour, minute, second, _ = _parts(text)
+    return F.when(date.isNotNull() & _clock_ok(hour, minute, second), hour)
+
+
+def listen_timestamp(text: Column) -> Column:
+    """The instant (TIMESTAMP, UTC) a play-time text names, NULL when unreadable."""
+    date, hour, minute, second, micros = _parts(text)
+    seconds = (
+        F.unix_date(date).cast("bigint") * SECONDS_PER_DAY + hour * 3600 + minute * 60 + second
+    )
+    ts = F.timestamp_micros(seconds * 1_000_000 + micros)
+    return F.when(_clock_ok(hour, minute, second), ts)
 
 
 def utc_date(ts: Column) -> Column:
