@@ -7,7 +7,10 @@ data to the driver.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from melodata.operators import (
     artists,
@@ -21,8 +24,19 @@ from melodata.operators import (
     ranking,
     sketches,
 )
-from melodata.session import checkpoint_root
-from melodata.sources import tables
+from melodata.operators import audit
+from melodata.plans import daily, ingest
+from melodata.session import checkpoint_root, run_folder
+from melodata.sinks import archive, publish
+from melodata.sources import landing, tables
+
+# Listens landed before this instant form the first publication of the republish job.
+REPUBLISH_CUTOFF = "2024-02-15 00:00:00+00:00"
+# Listen dates recomputed by the backfill job, inclusive.
+BACKFILL_RANGE = ("2024-02-01", "2024-02-07")
+# Landing objects live under this prefix and are archived under the second one.
+ARCHIVE_SOURCE_PREFIX = "data/"
+ARCHIVE_DESTINATION_PREFIX = "archive/"
 
 
 def plays_table(spark: SparkSession, root: str) -> DataFrame:
@@ -261,3 +275,120 @@ def artist_pagerank_table(spark: SparkSession, root: str) -> DataFrame:
     """PageRank of artists over the collaboration graph."""
     checkpoint_root(spark)
     return artists.artist_pagerank(tables.read_songs(spark, root))
+
+
+def _run_daily(spark: SparkSession, root: str, output_root: str) -> DataFrame:
+    return daily.daily_reports_run(
+        spark,
+        tables.read_users(spark, root),
+        tables.read_songs(spark, root),
+        tables.read_listens(spark, root),
+        output_root,
+    )
+
+
+def daily_reports_job(spark: SparkSession, root: str) -> DataFrame:
+    """Whole daily batch: publish the three reports under a fresh run folder; returns the audit."""
+    return _run_daily(spark, root, run_folder(spark, "daily_reports"))
+
+
+def row_count_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the inputs, the plays and the three reports, stored next to the reports."""
+    return _run_daily(spark, root, run_folder(spark, "row_count_audit"))
+
+
+def schema_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Column names and types of every input, stage and published report, one row per column."""
+    users = tables.read_users(spark, root)
+    songs = tables.read_songs(spark, root)
+    listens = tables.read_listens(spark, root)
+    reports = daily.compute_reports(listens, songs)
+    stages = {
+        "users": users,
+        "songs": songs,
+        "streams": listens,
+        "plays": plays.build_plays(listens, songs),
+        "genre_kpis": reports.genre_kpis,
+        "top_songs": ranking.sort_top_songs(reports.top_songs),
+        "top_genres": ranking.sort_top_genres(reports.top_genres),
+    }
+    return audit.schema_audit(spark, stages)
+
+
+def republish_top_songs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish top songs from early-landed listens, then from all; returns the published table."""
+    output_root = run_folder(spark, "republish_reports")
+    listens = tables.read_listens(spark, root)
+    songs = tables.read_songs(spark, root)
+    early = listens.where(F.col("landed_at") < F.lit(REPUBLISH_CUTOFF).cast("timestamp"))
+    for batch in (early, listens):
+        reports = daily.compute_reports(batch, songs)
+        publish.replace_dates(reports.top_songs, daily.report_paths(output_root)["top_songs"])
+    return ranking.sort_top_songs(daily.read_report(spark, output_root, "top_songs"))
+
+
+def backfill_job(spark: SparkSession, root: str) -> DataFrame:
+    """Full run, then a backfill of one week of listen dates; returns the week's genre KPIs."""
+    output_root = run_folder(spark, "backfill")
+    listens = tables.read_listens(spark, root)
+    songs = tables.read_songs(spark, root)
+    daily.daily_reports_run(spark, tables.read_users(spark, root), songs, listens, output_root)
+    first, last = BACKFILL_RANGE
+    return daily.backfill_date_range(spark, listens, songs, output_root, first, last)
+
+
+def landing_manifest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every landing object a daily run takes as CSV input, with size and arrival time."""
+    return landing.landing_manifest(tables.read_landing_files(spark, root))
+
+
+def dataset_readiness_job(spark: SparkSession, root: str) -> DataFrame:
+    """Whether users, songs and streams each have at least one CSV object."""
+    return landing.dataset_readiness(tables.read_landing_files(spark, root))
+
+
+def landing_file_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict and data row count of every landing object."""
+    return landing.landing_file_report(tables.read_landing_files(spark, root))
+
+
+def _stage(spark: SparkSession, root: str, dataset: str) -> DataFrame:
+    folder = run_folder(spark, f"stage_{dataset}")
+    staged_path = posixpath.join(folder, dataset)
+    landing.write_staged(
+        spark,
+        tables.read_landing_files(spark, root),
+        dataset,
+        staged_path,
+        report_path=posixpath.join(folder, "landing_file_report"),
+    )
+    return spark.read.schema(landing.staged_schema(dataset)).parquet(staged_path)
+
+
+def stage_streams_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every valid streams CSV object into one staged table aligned by column name."""
+    return _stage(spark, root, "streams")
+
+
+def stage_users_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every valid users CSV object into one staged table aligned by column name."""
+    return _stage(spark, root, "users")
+
+
+def stage_songs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every valid songs CSV object into one staged table aligned by column name."""
+    return _stage(spark, root, "songs")
+
+
+def landing_to_reports_job(spark: SparkSession, root: str) -> DataFrame:
+    """Raw landing objects to published reports; returns the published genre KPIs."""
+    return ingest.landing_to_reports_run(
+        spark, tables.read_landing_files(spark, root), run_folder(spark, "landing_to_reports")
+    )
+
+
+def archive_path_job(spark: SparkSession, root: str) -> DataFrame:
+    """Archive destination of every landing object under the landing prefix."""
+    return archive.archive_destinations(
+        tables.read_landing_files(spark, root), ARCHIVE_SOURCE_PREFIX, ARCHIVE_DESTINATION_PREFIX
+    )
