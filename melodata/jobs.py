@@ -17,6 +17,7 @@ from melodata.operators import (
     catalogue,
     eventtime,
     kpis,
+    learning,
     listeners,
     plays,
     profiles,
@@ -44,9 +45,16 @@ def plays_table(spark: SparkSession, root: str) -> DataFrame:
     return plays.build_plays(tables.read_listens(spark, root), tables.read_songs(spark, root))
 
 
+def plays_with_ms(spark: SparkSession, root: str) -> DataFrame:
+    """Plays with the track length in milliseconds, read once per catalogue row."""
+    return plays.build_plays(
+        tables.read_listens(spark, root), tables.read_songs(spark, root), with_ms=True
+    )
+
+
 def genre_kpis_report(spark: SparkSession, root: str) -> DataFrame:
     """Report 1: per listen date and genre, plays, listeners, total and mean minutes."""
-    return kpis.genre_kpis(plays_table(spark, root))
+    return kpis.genre_kpis(plays_with_ms(spark, root))
 
 
 def top_songs_report(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +95,7 @@ def user_country_table(spark: SparkSession, root: str) -> DataFrame:
 
 def listener_genre_profile_table(spark: SparkSession, root: str) -> DataFrame:
     """Per listener and genre: plays, minutes and share of the listener's plays."""
-    return listeners.listener_genre_profile(plays_table(spark, root))
+    return listeners.listener_genre_profile(plays_with_ms(spark, root))
 
 
 def country_genre_kpis_table(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +130,7 @@ def genre_share_of_day_table(spark: SparkSession, root: str) -> DataFrame:
 
 def genre_kpis_rollup_table(spark: SparkSession, root: str) -> DataFrame:
     """Genre KPIs per week, per genre and in total."""
-    return kpis.genre_kpis_rollup(plays_table(spark, root))
+    return kpis.genre_kpis_rollup(plays_with_ms(spark, root))
 
 
 def new_vs_returning_table(spark: SparkSession, root: str) -> DataFrame:
@@ -247,7 +255,7 @@ def approx_listeners_table(spark: SparkSession, root: str) -> DataFrame:
 
 def duration_quantiles_table(spark: SparkSession, root: str) -> DataFrame:
     """Approximate play-minute quantiles per genre."""
-    return sketches.approx_duration_quantiles(plays_table(spark, root))
+    return sketches.approx_duration_quantiles(plays_with_ms(spark, root))
 
 
 def heavy_hitters_table(spark: SparkSession, root: str) -> DataFrame:
@@ -257,7 +265,10 @@ def heavy_hitters_table(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_plays_table(spark: SparkSession, root: str) -> DataFrame:
     """A reproducible one-percent sample of plays."""
-    return sketches.sample_plays(tables.read_listens(spark, root), tables.read_songs(spark, root))
+    # Row positions in the files identify plays, so the scan is used as stored.
+    return sketches.sample_plays(
+        tables.read_listens(spark, root, spread_rows=False), tables.read_songs(spark, root)
+    )
 
 
 def distinct_tracks_table(spark: SparkSession, root: str) -> DataFrame:
@@ -392,3 +403,35 @@ def archive_path_job(spark: SparkSession, root: str) -> DataFrame:
     return archive.archive_destinations(
         tables.read_landing_files(spark, root), ARCHIVE_SOURCE_PREFIX, ARCHIVE_DESTINATION_PREFIX
     )
+
+
+def _fit(spark: SparkSession, job: str, fit) -> DataFrame:
+    folder = run_folder(spark, job)
+    result = fit(posixpath.join(folder, "models"))
+    result.metrics.write.mode("overwrite").parquet(posixpath.join(folder, "metrics"))
+    return result.predictions
+
+
+def genre_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out tracks with the genre a model trained on audio features predicts."""
+    songs = tables.read_songs(spark, root)
+    return _fit(spark, "genre_model", lambda d: learning.genre_from_audio_features(songs, d))
+
+
+def popularity_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out tracks with the popularity a model trained on audio features predicts."""
+    songs = tables.read_songs(spark, root)
+    return _fit(spark, "popularity_model", lambda d: learning.popularity_from_audio_features(songs, d))
+
+
+def taste_clusters_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's taste segment from genre play shares."""
+    profile = listener_genre_profile_table(spark, root)
+    return _fit(spark, "taste_clusters", lambda d: learning.listener_taste_clusters(profile, d))
+
+
+def recommendations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ten unplayed tracks per listener from implicit play counts."""
+    checkpoint_root(spark)
+    listens = tables.read_listens(spark, root)
+    return _fit(spark, "recommendations", lambda d: learning.track_recommendations(listens, d))

@@ -25,6 +25,7 @@ def build_plays(
     songs: DataFrame,
     listen_columns: tuple[str, ...] = (),
     song_columns: tuple[str, ...] = (),
+    with_ms: bool = False,
 ) -> DataFrame:
     """One row per pair of a listen and a songs row with exactly the same track_id.
 
@@ -32,27 +33,41 @@ def build_plays(
     rows per play; user ids are kept as given. ``genre`` is the cleaned label,
     ``date`` the UTC listen date (NULL when the time is unreadable, the row stays),
     ``duration_ms`` the catalogue text unchanged. ``listen_columns`` and
-    ``song_columns`` carry further columns of either side through the join.
+    ``song_columns`` carry further columns of either side through the join;
+    ``with_ms`` adds ``ms``, the track length in milliseconds (NULL when the text is
+    not a number).
 
-    The catalogue is the small side: Spark broadcasts it when its estimated size is
-    under ``spark.sql.autoBroadcastJoinThreshold`` and otherwise plans a sort-merge
-    join whose skewed partitions (a chart-topping track) adaptive execution splits.
+    Genre and length depend only on the catalogue row, so they are computed on the
+    catalogue side before the join: their cost grows with the catalogue, not with
+    the plays. The catalogue is the small side: Spark broadcasts it when its
+    estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` and otherwise
+    plans a sort-merge join whose skewed partitions (a chart-topping track)
+    adaptive execution splits.
     """
     require_columns(listens, "listens", ("user_id", "track_id", "listen_time"))
     require_columns(songs, "songs", ("track_id", "track_genre", "duration_ms"))
-    catalogue = songs.select("track_id", "track_genre", "duration_ms", *song_columns)
+    catalogue = songs.select(
+        "track_id",
+        clean_genre(F.col("track_genre")).alias("genre"),
+        F.col("duration_ms").cast("string").alias("duration_ms"),
+        *([duration_ms_value(F.col("duration_ms")).alias("ms")] if with_ms else []),
+        *song_columns,
+    )
     events = listens.select("user_id", "track_id", "listen_time", *listen_columns)
     return events.join(catalogue, "track_id", "inner").select(
         F.col("user_id").cast("bigint").alias("user_id"),
         "track_id",
-        clean_genre(F.col("track_genre")).alias("genre"),
+        "genre",
         listen_date(F.col("listen_time")).alias("date"),
-        F.col("duration_ms").cast("string").alias("duration_ms"),
+        "duration_ms",
+        *(["ms"] if with_ms else []),
         *listen_columns,
         *song_columns,
     )
 
 
 def with_duration(plays: DataFrame) -> DataFrame:
-    """Adds ``ms``, the play's track length in milliseconds, NULL when the text is not a number."""
+    """Plays with ``ms``, the track length in milliseconds, NULL when the text is not a number."""
+    if "ms" in plays.columns:
+        return plays
     return plays.withColumn("ms", duration_ms_value(F.col("duration_ms")))

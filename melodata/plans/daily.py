@@ -113,7 +113,7 @@ def daily_reports_run(
     """
     check_inputs(users, songs, listens)
     paths = report_paths(output_root)
-    plays = build_plays(listens, songs)
+    plays = build_plays(listens, songs, with_ms=True)
     counts_path = posixpath.join(output_root, "listener_track_counts")
     listener_track_counts(plays).write.mode("overwrite").parquet(counts_path)
     counts = spark.read.parquet(counts_path)
@@ -151,7 +151,7 @@ def publish_reports_by_date(reports: Reports, output_root: str) -> None:
 
 def compute_reports(listens: DataFrame, songs: DataFrame) -> Reports:
     """The three reports straight from listens and songs, without writing anything."""
-    return reports_from_counts(listener_track_counts(build_plays(listens, songs)))
+    return reports_from_counts(listener_track_counts(build_plays(listens, songs, with_ms=True)))
 
 
 def backfill_date_range(
@@ -169,7 +169,7 @@ def backfill_date_range(
     the range are untouched; each date in the range is replaced whole. Returns the
     published genre KPIs of the range.
     """
-    plays = build_plays(listens, songs)
+    plays = build_plays(listens, songs, with_ms=True)
     in_range = plays.where(F.col("date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
     publish_reports_by_date(reports_from_counts(listener_track_counts(in_range)), output_root)
     return read_report(spark, output_root, "genre_kpis").where(

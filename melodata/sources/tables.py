@@ -25,6 +25,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it arrives in fewer splits than slots.
+
+    A table stored as one large row group scans as a single task, which would then
+    do all per-row parsing alone. Below the session's parallelism the rows are
+    dealt round-robin to that many partitions; a scan that already has at least
+    that many splits (any large input) is left as it is, with no extra shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_users(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, USERS)
 
@@ -33,8 +47,10 @@ def read_songs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, SONGS)
 
 
-def read_listens(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, LISTENS)
+def read_listens(spark: SparkSession, root: str, spread_rows: bool = True) -> DataFrame:
+    """The listens table; with ``spread_rows``, spread over all task slots (see ``spread``)."""
+    df = read_table(spark, root, LISTENS)
+    return spread(df) if spread_rows else df
 
 
 def read_landing_files(spark: SparkSession, root: str) -> DataFrame:
