@@ -91,30 +91,32 @@ def genre_day_over_day(kpis: DataFrame) -> DataFrame:
     )
 
 
-def genre_rolling_7day(plays: DataFrame) -> DataFrame:
+def genre_rolling_7day(plays: DataFrame, days: int = 7) -> DataFrame:
     """Trailing seven-day plays and distinct listeners per genre, for each (date, genre) with plays.
 
-    Each daily (genre, listener) row is copied to the seven dates whose window holds
-    it (its date and the six after), then aggregated: a listener active on several
-    days counts once, which a sum of daily distinct counts could not give. Dates in
-    the fan-out that have no plays of the genre are dropped by the final semi join.
+    Plays come from daily counts summed over a seven-day range frame. Listeners need
+    no distinct count: each (genre, listener, active day) is credited to the window
+    ends from that day up to six days later, but only until the day before the
+    listener's next active day in the genre, so every window end counts a listener
+    once. The fan-out is therefore at most seven rows per listener-day, and the final
+    aggregate is a plain sum.
     """
     dated = plays.where(F.col("date").isNotNull())
-    # One row per (date, genre, listener) first: the seven-fold fan-out then copies
-    # daily listener rows, not plays.
-    daily = dated.groupBy("date", "genre", "user_id").agg(F.count(F.lit(1)).alias("n"))
-    fanned = daily.select(
-        F.explode(F.sequence(F.col("date"), F.date_add("date", 6))).alias("window_date"),
-        "genre",
-        "user_id",
-        "n",
-    )
-    rolled = fanned.groupBy(F.col("window_date").alias("date"), "genre").agg(
-        F.sum("n").alias("plays_7d"), F.count_distinct("user_id").alias("listeners_7d")
+    per_day = dated.groupBy("genre", "date").agg(F.count(F.lit(1)).alias("n"))
+    frame = Window.partitionBy("genre").orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
+    plays_7d = per_day.select("date", "genre", F.sum("n").over(frame).alias("plays_7d"))
+    active = dated.where(F.col("user_id").isNotNull()).select("genre", "user_id", "date").distinct()
+    next_day = F.lead("date").over(Window.partitionBy("genre", "user_id").orderBy("date"))
+    last_end = F.least(F.date_add("date", days - 1), F.date_sub(F.coalesce(next_day, F.date_add("date", days)), 1))
+    credited = active.withColumn("last_end", last_end).select(
+        "genre", F.explode(F.sequence(F.col("date"), F.col("last_end"))).alias("date")
     )
-    days = dated.select("date", "genre").distinct()
-    return rolled.join(days, ["date", "genre"], "left_semi").select(
-        "date", "genre", "plays_7d", "listeners_7d"
+    listeners_7d = credited.groupBy("date", "genre").agg(F.count(F.lit(1)).alias("listeners_7d"))
+    return plays_7d.join(listeners_7d, ["date", "genre"], "left").select(
+        "date",
+        "genre",
+        "plays_7d",
+        F.coalesce("listeners_7d", F.lit(0)).cast("bigint").alias("listeners_7d"),
     )
 
 
