@@ -23,6 +23,7 @@ from melodata.operators import (
     profiles,
     quality,
     ranking,
+    similarity,
     sketches,
 )
 from melodata.operators import audit
@@ -430,6 +431,12 @@ def taste_clusters_job(spark: SparkSession, root: str) -> DataFrame:
     return _fit(spark, "taste_clusters", lambda d: learning.listener_taste_clusters(profile, d))
 
 
+def similar_tracks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per track, the ten tracks with the most similar listener sets (exact Jaccard)."""
+    checkpoint_root(spark)
+    return similarity.similar_tracks(tables.read_listens(spark, root))
+
+
 def recommendations_job(spark: SparkSession, root: str) -> DataFrame:
     """Ten unplayed tracks per listener from implicit play counts."""
     checkpoint_root(spark)
