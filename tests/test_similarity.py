@@ -57,3 +57,34 @@ def test_similar_tracks_on_odd_rows(spark, odd_dir):
         )
         want = duck(odd_dir).execute(similarity.SIMILAR_TRACKS_SQL).fetchall()
         assert_same_rows(got, want, digits=12)
+
+
+def _brute_force(rows, k=10):
+    sets = {}
+    for user, track in rows:
+        if user is not None and track is not None:
+            sets.setdefault(track, set()).add(user)
+    out = []
+    for t, a in sets.items():
+        scored = []
+        for o, b in sets.items():
+            if o != t and a & b:
+                scored.append((-(len(a & b) / len(a | b)), o))
+        for rank, (neg, o) in enumerate(sorted(scored)[:k], start=1):
+            out.append((t, rank, o, -neg))
+    return out
+
+
+def test_similar_tracks_on_built_rows(spark):
+    # Made-up listens: a track everyone hears, exact duplicates, NULL ids, tied
+    # similarities decided by track id, a non-ASCII id and a track nobody shares.
+    rows = [(u, "hit") for u in range(30)]
+    rows += [(u, f"t{u % 12:02d}") for u in range(30)] * 2
+    rows += [(u, f"t{(u * 7) % 12:02d}") for u in range(0, 30, 3)]
+    rows += [(None, "hit"), (None, "t01"), (5, None), (None, None)]
+    rows += [(100, "solo"), (101, "Ä-track"), (1, "Ä-track"), (2, "Ä-track")]
+    listens = spark.createDataFrame(rows, "user_id long, track_id string")
+    want = _brute_force(rows)
+    for tracks_per_block, rows_per_cell in ((similarity.TRACKS_PER_BLOCK, similarity.ROWS_PER_CELL), (4, 10)):
+        got = similarity.similar_tracks(listens, tracks_per_block=tracks_per_block, rows_per_cell=rows_per_cell)
+        assert_same_rows(got, want, digits=12)
