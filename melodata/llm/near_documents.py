@@ -23,6 +23,7 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 32, 5
 SAMPLES = BANDS * BAND_ROWS
 SKETCH_WORDS = 8
+_NO_ID = -(1 << 63)
 _RNG = np.random.default_rng(7)
 _FACTOR = _RNG.integers(1, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFT = _RNG.integers(0, 1 << 63, SAMPLES, dtype=np.uint64)
@@ -91,17 +92,20 @@ def _alike(percent: int):
 def near_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Group documents whose sets of distinct five-word shingles are alike to ``percent`` or more.
 
-    Takes ``doc_id`` (unique) and ``text``; other columns are ignored. Returns one row per document:
+    Takes ``doc_id`` and ``text``; other columns are ignored. Rows with the same id count as one document
+    in links and are returned one by one; a NULL id counts as the smallest. Returns one row per document:
     ``doc_id``, ``n_shingles``, ``component_id`` (smallest id reachable over links) and ``kept``
     (whether that is its own). Words are split at blanks, tabs and line ends, with A-Z lower-cased.
     A document of fewer than five words is one shingle. Without words, or with a NULL text, it has
     none and is linked with nothing. Links are confirmed on the full sets. An empty table gives
     no rows.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text")
     features = saved(docs.mapInPandas(_features, FEATURES), "features")
     # Documents with equal sets form one class, which its smallest id stands for.
-    keyed = features.where("n_shingles > 0").select("doc_id", F.struct("set_key", "set_sum", "n_shingles").alias("key"))
+    keyed = features.where("n_shingles > 0").select(
+        "doc_id", "n_shingles", F.struct("set_key", "set_sum", "n_shingles").alias("key")
+    )
     classes = saved(keyed.groupBy("key").agg(F.min("doc_id").alias("first")), "classes")
     firsts = saved(
         features.join(classes.select(F.col("first").alias("doc_id")), "doc_id").select("doc_id", "bands", "sketch"), "firsts"
@@ -123,13 +127,23 @@ def near_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
     labels = classes.join(found.withColumnRenamed("id", "first"), "first", "left").select(
         "key", F.coalesce("label", "first").alias("label")
     )
-    labelled = join_spread(saved(keyed, "keyed"), labels, "key", "doc_id").select("doc_id", "label")
-    component = F.coalesce("label", "doc_id")
-    return features.select("doc_id", "n_shingles").join(labelled, "doc_id", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
+    labelled = join_spread(keyed, labels, "key", "doc_id").select("doc_id", "n_shingles", "label")
+    alone = features.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("label"))
+    return labelled.union(alone).select(
+        F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"),
+        "n_shingles",
+        F.nullif("label", F.lit(_NO_ID)).alias("component_id"),
+        (F.col("label") == F.col("doc_id")).alias("kept"),
     )
 
 
+def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group; repeated rows with the same id and text stay once."""
+    kept = near_documents(docs, percent).where("kept").select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("_id")).distinct()
+    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))).withColumn("_copy", F.xxhash64("text"))
+    return named.dropDuplicates(["_id", "_copy"]).join(kept, "_id", "left_semi").select(*docs.columns)
+
+
 def near_documents_report(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of the documents table under ``root``."""
     return near_documents(spark.read.parquet(f"{root}/documents.parquet"))

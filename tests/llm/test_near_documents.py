@@ -6,7 +6,7 @@ import random
 import re
 from itertools import combinations
 
-from melodata.llm.near_documents import near_documents
+from melodata.llm.near_documents import keep_one_of_each, near_documents
 
 SCHEMA = "doc_id long, text string, bucket string, label int"
 
@@ -55,3 +55,12 @@ def test_copies_chains_and_odd_texts(spark):
 
 def test_empty_table(spark):
     assert near_documents(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_repeated_and_missing_ids(spark):
+    text, other = "a b c d e f g", "quite another text of several words"
+    rows = [(5, text, "", 0), (5, text, "", 0), (5, other, "", 0), (None, text, "", 0), (7, None, "", 0), (7, "", None, None)]
+    got = sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in near_documents(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert got == [(0, 0, True), (5, 0, False), (5, 0, False), (5, 0, False), (7, 7, True), (7, 7, True)]
+    kept = keep_one_of_each(spark.createDataFrame(rows[:3] + rows[4:] + [(8, text, "", 0)], SCHEMA)).collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == [(5, text), (5, other), (7, ""), (7, "")]
