@@ -187,8 +187,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     share = sums[1] / (sums[0] + sums[1])
     counted = learn.select("text", "toxic", "vote").mapInPandas(_count, "node string, yes double, no double")
     table = counted.groupBy("node").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
-    # A node needs the votes of two toxic texts to lean; without them it only matters below a stem that does.
-    leaning = table.where("yes >= 1.5").select(F.expr(f"substring(node, 1, {_STEMS[0]})").alias("stem")).distinct()
+    # Only families of words with a node that clearly leans can get weights, so the others stay on the cluster.
+    seen = "yes / (yes + no)"
+    gain = f"yes * ln(greatest({seen}, 1e-9) / {share}) + no * ln(greatest(1 - {seen}, 1e-9) / {1 - share})"
+    clear = table.where(f"{seen} > {share} AND {gain} >= {LEAST_GAIN * 0.999}")
+    leaning = clear.select(F.expr(f"substring(node, 1, {_STEMS[0]})").alias("stem")).distinct()
     near = table.withColumn("stem", F.expr(f"substring(node, 1, {_STEMS[0]})")).join(F.broadcast(leaning), "stem").toPandas()
     model = ToxicityModel(log_odds(dict(zip(near.node, near.yes)), dict(zip(near.node, near.no)), share), share)
 
