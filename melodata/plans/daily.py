@@ -50,13 +50,13 @@ class Reports:
     top_genres: DataFrame
 
 
-def check_inputs(users: DataFrame, songs: DataFrame, listens: DataFrame) -> None:
+def check_inputs(users: DataFrame | None, songs: DataFrame, listens: DataFrame) -> None:
     """Stop before publishing when an input is empty or songs lacks the genre or length column."""
     missing = [c for c in ("track_genre", "duration_ms", "track_id") if c not in songs.columns]
     if missing:
         raise InputNotReadyError(f"songs lacks required columns: {', '.join(missing)}")
     for name, df in (("users", users), ("songs", songs), ("listens", listens)):
-        if df.limit(1).count() == 0:
+        if df is not None and df.limit(1).count() == 0:
             raise InputNotReadyError(f"{name} is empty")
 
 
@@ -104,14 +104,17 @@ def daily_reports_run(
     songs: DataFrame,
     listens: DataFrame,
     output_root: str,
+    users_required: bool = True,
 ) -> DataFrame:
     """Compute and publish the three reports, then write the row-count audit last.
 
+    The reports don't read ``users``, so a run may go on without any if ``users_required`` is off.
+
     Every report table is replaced whole, so a rerun on the same input publishes
     identical tables and dates without rows disappear. Returns the audit as read
     back from storage: one row per stage with its row count.
     """
-    check_inputs(users, songs, listens)
+    check_inputs(users if users_required else None, songs, listens)
     paths = report_paths(output_root)
     plays = build_plays(listens, songs, with_ms=True)
     counts_path = posixpath.join(output_root, "listener_track_counts")

@@ -61,6 +61,7 @@ STAGED_COLUMNS = {
 
 # Rows emitted per pandas batch while exploding one file, bounding executor memory.
 ROWS_PER_BATCH = 20_000
+_LAST_LINE = "end of file"
 
 # The parser runs in executor Python workers; shipping this module's functions by
 # value means executors need no installed copy of the package.
@@ -89,22 +90,15 @@ def dataset_readiness(landing: DataFrame, datasets: Sequence[str] = DATASETS) ->
     )
 
 
-class _Rejected(Exception):
-    def __init__(self, status: str):
-        super().__init__(status)
-        self.status = status
+def _records(text: str) -> list[list[str]] | None:
+    """Non-blank CSV records of a decoded body; None if a quote is left open.
 
-
-def _records(text: str) -> list[list[str]]:
-    """Non-blank CSV records of a decoded body; an open quote at the end rejects the file."""
-    try:
-        rows = list(csv.reader(io.StringIO(text, newline=""), strict=True))
-    except csv.Error as err:
-        if "unexpected end of data" in str(err):
-            raise _Rejected(MALFORMED) from err
-        # Other quote oddities (text after a closing quote) are read leniently.
-        rows = list(csv.reader(io.StringIO(text, newline=""), strict=False))
-    return [r for r in rows if r]
+    A last line is added to the text. If it doesn't come back as a record of its own, an open quote
+    has swallowed it. Fields may be of any length, and text after a closing quote belongs to the field.
+    """
+    csv.field_size_limit(sys.maxsize)
+    rows = list(csv.reader(io.StringIO(f"{text}\n{_LAST_LINE}", newline="")))
+    return [r for r in rows[:-1] if r] if rows[-1] == [_LAST_LINE] else None
 
 
 def parse_body(body: bytes | None, columns: Sequence[str]) -> tuple[str, list[list[str | None]]]:
@@ -119,10 +113,9 @@ def parse_body(body: bytes | None, columns: Sequence[str]) -> tuple[str, list[li
         text = bytes(body).decode("utf-8-sig")
     except UnicodeDecodeError:
         return UNREADABLE, []
-    try:
-        records = _records(text)
-    except _Rejected as rejected:
-        return rejected.status, []
+    records = _records(text)
+    if records is None:
+        return MALFORMED, []
     if not records:
         return ACCEPTED, []
     header = [name.lower() for name in records[0]]

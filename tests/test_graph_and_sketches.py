@@ -8,8 +8,9 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from melodata import jobs
-from melodata.operators import artists
+from melodata.operators import artists, learning, sketches
 from melodata.sources import tables
+from conftest import normalized
 
 # Made-up credits for the test: two groups joined through a shared artist, a loner,
 # repeated rows, blanks and empty names.
@@ -139,3 +140,19 @@ def test_duration_quantiles_rank_error(spark, sf001):
             hi = sum(x <= r[col] for x in v)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_sample_does_not_depend_on_the_layout(spark, sf001):
+    listens, songs = tables.read_listens(spark, sf001), tables.read_songs(spark, sf001)
+    one = sketches.sample_plays(listens, songs, 0.2)
+    other = sketches.sample_plays(listens.repartition(7), songs.repartition(3), 0.2)
+    assert normalized(one.collect()) == normalized(other.collect()) and one.count() > 0
+
+
+def test_every_held_out_track_gets_a_genre(spark, sf001, tmp_path):
+    songs = tables.read_songs(spark, sf001)
+    result = learning.genre_from_audio_features(songs, str(tmp_path))
+    examples = learning.canonical_examples(songs).where((F.size("genres") == 1) & (F.col("genres")[0] != "Unknown"))
+    want = {r.track_id for r in examples.where(learning.is_holdout(F.col("track_id"))).collect()}
+    rows = result.predictions.collect()
+    assert {r.track_id for r in rows} == want and all(r.predicted_genre for r in rows)

@@ -54,6 +54,19 @@ def test_short_rows_are_padded_long_rows_reject_the_file():
     assert parse(H + "1,A,t\n2,B,u,extra\n") == ("malformed", [])
 
 
+def test_long_fields_are_read():
+    status, rows = parse(H + f"1,{'A' * 140_000},t\n")
+    assert status == "accepted" and len(rows[0][1]) == 140_000
+
+
+def test_open_quotes_reject_the_file():
+    long_rest = "2,B,u\n" * 30_000
+    assert parse(H + '1,"A,t\n' + long_rest) == ("malformed", [])
+    assert parse(H + '1,"A"x,"t\n' + long_rest) == ("malformed", [])
+    assert parse(H + '1,A,"') == ("malformed", [])
+    assert parse(H + '1,"A"x,t\n') == ("accepted", [["1", "Ax", "t", None]])
+
+
 def test_rejections():
     assert parse(b"") == ("empty", [])
     assert parse(H.encode() + b"1,A,\xff\xfe\n") == ("unreadable", [])
