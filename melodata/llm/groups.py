@@ -23,6 +23,9 @@ def components(links: DataFrame) -> DataFrame:
     edges = saved(both, "edges")
     hot = hot_keys(edges, "b")
     labels = saved(edges.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("label")), "labels")
+    # Labels only ever fall, so equal sums mean that no label changed.
+    total = F.sum(F.col("label").cast("decimal(38,0)"))
+    before = labels.agg(total).first()[0]
     while True:
         heard = join_spread(edges, labels.withColumnRenamed("id", "b"), "b", "a", hot=hot)
         step = saved(
@@ -30,13 +33,11 @@ def components(links: DataFrame) -> DataFrame:
             "labels",
         )
         onward = step.select(F.col("id").alias("label"), F.col("label").alias("further"))
-        jumped = saved(join_spread(step, onward, "label", "id").select("id", F.col("further").alias("label")), "labels")
-        # Labels only ever fall, so equal sums mean that no label changed.
-        total = F.sum(F.col("label").cast("decimal(38,0)"))
-        same = jumped.agg(total).first()[0] == labels.agg(total).first()[0]
-        labels = jumped
-        if same:
+        after = step.agg(total).first()[0]
+        if after == before:
             return labels
+        labels = saved(join_spread(step, onward, "label", "id").select("id", F.col("further").alias("label")), "labels")
+        before = labels.agg(total).first()[0]
 
 
 def connect(
