@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from melodata.operators import (
     artists,
     catalogue,
+    charts,
     eventtime,
     kpis,
     learning,
@@ -27,15 +28,17 @@ from melodata.operators import (
     sketches,
 )
 from melodata.operators import audit
-from melodata.plans import daily, ingest
+from melodata.plans import daily, ingest, withdrawal
 from melodata.session import checkpoint_root, run_folder
-from melodata.sinks import archive, publish
+from melodata.sinks import archive, publish, staging
 from melodata.sources import landing, tables
 
 # Listens landed before this instant form the first publication of the republish job.
 REPUBLISH_CUTOFF = "2024-02-15 00:00:00+00:00"
 # Listen dates recomputed by the backfill job, inclusive.
 BACKFILL_RANGE = ("2024-02-01", "2024-02-07")
+# Plays landed in this half-open span were delivered by mistake.
+WITHDRAWN_SPAN = ("2024-02-11 00:00:00+00:00", "2024-02-26 00:00:00+00:00")
 # Landing objects live under this prefix and are archived under the second one.
 ARCHIVE_SOURCE_PREFIX = "data/"
 ARCHIVE_DESTINATION_PREFIX = "archive/"
@@ -80,8 +83,8 @@ def _plays_with(spark: SparkSession, root: str, *song_columns: str) -> DataFrame
 
 
 def latest_profiles_table(spark: SparkSession, root: str) -> DataFrame:
-    """Each listener's latest landed profile."""
-    return profiles.latest_user_profiles(tables.read_users(spark, root))
+    """Each listener's latest landed profile, merged into a stored profile table."""
+    return staging.merge_profiles(tables.read_users(spark, root), run_folder(spark, "profiles"))
 
 
 def user_profile_history_table(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +104,9 @@ def listener_genre_profile_table(spark: SparkSession, root: str) -> DataFrame:
 
 def country_genre_kpis_table(spark: SparkSession, root: str) -> DataFrame:
     """Plays and listeners per listener country (latest profile) and genre."""
-    return listeners.country_genre_kpis(plays_table(spark, root), latest_profiles_table(spark, root))
+    return listeners.country_genre_kpis(
+        plays_table(spark, root), profiles.latest_user_profiles(tables.read_users(spark, root))
+    )
 
 
 def artist_daily_plays_table(spark: SparkSession, root: str) -> DataFrame:
@@ -157,7 +162,7 @@ def listening_sessions_table(spark: SparkSession, root: str) -> DataFrame:
 def signup_cohort_table(spark: SparkSession, root: str) -> DataFrame:
     """Plays and listeners per sign-up month and listen month."""
     return listeners.signup_cohort_plays(
-        tables.read_listens(spark, root), latest_profiles_table(spark, root)
+        tables.read_listens(spark, root), profiles.latest_user_profiles(tables.read_users(spark, root))
     )
 
 
@@ -179,8 +184,10 @@ def late_plays_watermark_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def songs_cast_failures_table(spark: SparkSession, root: str) -> DataFrame:
-    """Per catalogue column, values failing conversion to the intended type."""
-    return quality.songs_cast_failures(tables.read_songs(spark, root))
+    """Per catalogue column, values failing conversion to the intended type; the typed catalogue is written without them."""
+    songs = tables.read_songs(spark, root)
+    quality.typed_songs(songs).write.parquet(run_folder(spark, "typed_songs"))
+    return quality.songs_cast_failures(songs)
 
 
 def duplicate_listens_table(spark: SparkSession, root: str) -> DataFrame:
@@ -204,8 +211,9 @@ def late_arrivals_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invalid_users_table(spark: SparkSession, root: str) -> DataFrame:
-    """Listener rows with implausible values."""
-    return quality.invalid_user_values(tables.read_users(spark, root))
+    """Listener rows with implausible values, as quarantined beside the plausible ones."""
+    _, invalid = staging.split_users(tables.read_users(spark, root), run_folder(spark, "users"))
+    return invalid
 
 
 def source_file_stats_table(spark: SparkSession, root: str) -> DataFrame:
@@ -214,8 +222,8 @@ def source_file_stats_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def typed_listens_table(spark: SparkSession, root: str) -> DataFrame:
-    """Listens with a readable time as typed play events."""
-    typed, _ = quality.typed_listens(tables.read_listens(spark, root))
+    """Listens with a readable time as typed play events, staged beside the quarantined rest."""
+    typed, _ = staging.append_listens(tables.read_listens(spark, root), run_folder(spark, "typed_listens"))
     return typed
 
 
@@ -250,8 +258,10 @@ def explicit_share_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_listeners_table(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct listeners per date and genre from mergeable sketches."""
-    return sketches.approx_unique_listeners(sketches.listener_sketches(plays_table(spark, root)))
+    """Approximate distinct listeners per date and genre from stored sketches, which later batches can be merged with."""
+    path = run_folder(spark, "listener_sketches")
+    sketches.listener_sketches(plays_table(spark, root)).write.parquet(path)
+    return sketches.approx_unique_listeners(spark.read.parquet(path))
 
 
 def duration_quantiles_table(spark: SparkSession, root: str) -> DataFrame:
@@ -349,6 +359,41 @@ def backfill_job(spark: SparkSession, root: str) -> DataFrame:
     return daily.backfill_date_range(spark, listens, songs, output_root, first, last)
 
 
+def withdraw_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish all plays, take back those of mistaken files, and return the genre KPI rows that this changed."""
+    output_root = run_folder(spark, "withdrawal_reports")
+    listens, songs = tables.read_listens(spark, root), tables.read_songs(spark, root)
+    daily.daily_reports_run(spark, tables.read_users(spark, root), songs, listens, output_root)
+    first, end = (F.lit(x).cast("timestamp") for x in WITHDRAWN_SPAN)
+    withdrawn = (F.col("landed_at") >= first) & (F.col("landed_at") < end)
+    return withdrawal.withdraw_plays(spark, listens, songs, output_root, withdrawn)
+
+
+def weekly_chart_table(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly top-100 track chart with each track's history on it."""
+    return charts.weekly_track_chart(tables.read_listens(spark, root), tables.read_songs(spark, root))
+
+
+def next_tracks_table(spark: SparkSession, root: str) -> DataFrame:
+    """The five tracks most often played right after each track."""
+    return charts.next_track_transitions(tables.read_listens(spark, root))
+
+
+def skip_rates_table(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each track its listeners hear."""
+    return charts.track_skip_rates(tables.read_listens(spark, root), tables.read_songs(spark, root))
+
+
+def warehouse_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load plays and their dimensions into warehouse tables; returns the plays."""
+    return staging.load_warehouse(
+        tables.read_listens(spark, root),
+        tables.read_songs(spark, root),
+        tables.read_users(spark, root),
+        run_folder(spark, "warehouse"),
+    )
+
+
 def landing_manifest_job(spark: SparkSession, root: str) -> DataFrame:
     """Every landing object a daily run takes as CSV input, with size and arrival time."""
     return landing.landing_manifest(tables.read_landing_files(spark, root))

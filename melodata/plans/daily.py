@@ -12,12 +12,13 @@ from __future__ import annotations
 import posixpath
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from melodata.operators.kpis import KPI_COLUMNS
 from melodata.operators.plays import MissingColumnsError, build_plays, with_duration
 from melodata.operators.ranking import TOP_GENRES_K, TOP_SONGS_K, top_genres, top_k_per_group
+from melodata.session import run_folder
 from melodata.sinks import publish
 
 REPORTS = ("genre_kpis", "top_songs", "top_genres")
@@ -157,6 +158,33 @@ def compute_reports(listens: DataFrame, songs: DataFrame) -> Reports:
     return reports_from_counts(listener_track_counts(build_plays(listens, songs, with_ms=True)))
 
 
+def on_dates(rows: DataFrame) -> Column:
+    """A condition that holds on every ``date`` among ``rows``, NULL included.
+
+    The distinct dates are collected: one for each day of the listening span at most.
+    """
+    days = [r["date"] for r in rows.select("date").distinct().collect()]
+    known = F.coalesce(F.col("date").isin([d for d in days if d is not None]), F.lit(False))
+    return known | F.col("date").isNull() if None in days else known
+
+
+def republish_dates(spark: SparkSession, listens: DataFrame, songs: DataFrame, output_root: str, chosen: Column) -> None:
+    """Compute and replace the published reports of all dates that the condition ``chosen`` picks.
+
+    Plays of other dates are filtered out before any aggregation. The plays are read once, for counts from
+    which all reports follow. Published dates that have no plays any more are emptied.
+    """
+    counts_path = posixpath.join(run_folder(spark, "republish"), "listener_track_counts")
+    listener_track_counts(build_plays(listens, songs, with_ms=True).where(chosen)).write.parquet(counts_path)
+    counts = spark.read.parquet(counts_path)
+    publish_reports_by_date(reports_from_counts(counts), output_root)
+    published = read_report(spark, output_root, "genre_kpis").where(chosen).select("date").distinct()
+    emptied = published.where(~on_dates(counts)).collect()
+    for name in REPORTS:
+        for row in emptied:
+            publish.clear_date(spark, report_paths(output_root)[name], REPORT_SCHEMAS[name], row["date"])
+
+
 def backfill_date_range(
     spark: SparkSession,
     listens: DataFrame,
@@ -167,17 +195,12 @@ def backfill_date_range(
 ) -> DataFrame:
     """Recompute and republish the three reports for listen dates first..last (inclusive) only.
 
-    Plays outside the range (NULL dates included) are filtered out before any
-    aggregation, so the work is proportional to the range. Published dates outside
-    the range are untouched; each date in the range is replaced whole. Returns the
+    NULL dates are outside every range, and published dates outside it are untouched. Returns the
     published genre KPIs of the range.
     """
-    plays = build_plays(listens, songs, with_ms=True)
-    in_range = plays.where(F.col("date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
-    publish_reports_by_date(reports_from_counts(listener_track_counts(in_range)), output_root)
-    return read_report(spark, output_root, "genre_kpis").where(
-        F.col("date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
-    )
+    in_range = F.col("date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    republish_dates(spark, listens, songs, output_root, in_range)
+    return read_report(spark, output_root, "genre_kpis").where(in_range)
 
 
 __all__ = [
@@ -190,6 +213,8 @@ __all__ = [
     "publish_reports_by_date",
     "daily_reports_run",
     "listener_track_counts",
+    "on_dates",
     "read_report",
     "reports_from_counts",
+    "republish_dates",
 ]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from melodata import jobs
 from melodata.functions import archive_path
-from melodata.plans import daily
+from melodata.plans import daily, ingest, withdrawal
 from melodata.sinks import archive, publish
 from melodata.sources import tables
 
@@ -72,17 +72,58 @@ def test_archive_moves_retries_and_refuses_nested_destination(spark, tmp_path):
         (root / n).parent.mkdir(parents=True, exist_ok=True)
         (root / n).write_bytes(n.encode())
     objects = spark.createDataFrame(
-        [(n, n.split("/")[1], dt.datetime(2024, 1, 1)) for n in names], "path string, dataset string, landed_at timestamp"
+        [(n, n.split("/")[1], dt.datetime(2024, 1, 1), "accepted") for n in names],
+        "path string, dataset string, landed_at timestamp, status string",
     )
-    uri = archive.filesystem_uri(str(root))
-    first = archive.archive_landing_objects(objects, uri, "data/", "archive/").collect()
+    uri, report = archive.filesystem_uri(str(root)), str(tmp_path / "report")
+    first = archive.archive_landing_objects(objects, uri, "data/", "archive/", report).collect()
     status = {r["source"]: r["status"] for r in first}
     assert status["data/users/u.csv"] == "kept"
     assert sum(s == "moved" for s in status.values()) == 1001
     assert (root / "archive/streams/f0000.csv").read_bytes() == b"data/streams/f0000.csv"
-    again = archive.archive_landing_objects(objects, uri, "data/", "archive/").collect()
+    again = archive.archive_landing_objects(objects, uri, "data/", "archive/", report).collect()
     assert {r["source"]: r["status"] for r in again} == status
     with pytest.raises(archive.ArchiveRefusedError):
-        archive.archive_landing_objects(objects, uri, "data/", "data/old/")
+        archive.archive_landing_objects(objects, uri, "data/", "data/old/", report)
     empty = objects.where(F.lit(False))
-    assert archive.archive_landing_objects(empty, uri, "data/", "archive/").count() == 0
+    assert archive.archive_landing_objects(empty, uri, "data/", "archive/", report).count() == 0
+
+
+def test_dates_without_plays_leave_all_reports(spark, tmp_path):
+    out = str(tmp_path / "reports")
+    songs = spark.createDataFrame([("t", "pop", "60000")], "track_id string, track_genre string, duration_ms string")
+    rows = [(1, "t", "2024-02-01 10:00:00"), (2, "t", "2024-02-02 10:00:00"), (3, "t", "2024-03-01 10:00:00"), (4, "t", None)]
+    listens = spark.createDataFrame(rows, "user_id bigint, track_id string, listen_time string")
+    daily.daily_reports_run(spark, listens, songs, listens, out)
+    left = listens.where("user_id <> 1")
+    got = daily.backfill_date_range(spark, left, songs, out, "2024-02-01", "2024-02-07")
+    assert [r["date"] for r in got.collect()] == [dt.date(2024, 2, 2)]
+    for name in daily.REPORTS:
+        days = {r["date"] for r in daily.read_report(spark, out, name).collect()}
+        assert days == {dt.date(2024, 2, 2), dt.date(2024, 3, 1), None}
+    for changes in ([(None, "deleted", 1, 0)], []):
+        found = withdrawal.withdraw_plays(spark, left, songs, out, F.col("user_id") == 4)
+        assert [(r["date"], r["change"], r["old_count"], r["new_count"]) for r in found.collect()] == changes
+    assert {r["date"] for r in daily.read_report(spark, out, "top_songs").collect()} == {dt.date(2024, 2, 2), dt.date(2024, 3, 1)}
+
+
+def test_landing_folder_to_reports_and_archive(spark, tmp_path):
+    root, out = tmp_path / "area", str(tmp_path / "out")
+    files = {
+        "users/u.csv": "",
+        "songs/_s.csv": "track_id,track_genre,duration_ms\nt,pop,60000\n",
+        "streams/dt=2024-02-01/a.csv": "user_id,track_id,listen_time\n1,t,2024-02-01 10:00:00\n",
+    }
+    for name, text in files.items():
+        path = root / "data" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+    rows = ingest.landing_folder_run(spark, archive.filesystem_uri(str(root)), out).collect()
+    assert sorted((r["report"], r["genre"], r["rank"], r["listen_count"]) for r in rows if r["rank"]) == [
+        ("top_genres", "pop", 1, 1),
+        ("top_songs", "pop", 1, 1),
+    ]
+    assert len(rows) == 3
+    # The latest catalogue file stays; the empty users file is not accepted and goes with the rest.
+    assert (root / "data/songs/_s.csv").exists() and (root / "archive/users/u.csv").exists()
+    assert (root / "archive/streams/dt=2024-02-01/a.csv").exists() and not (root / "data/streams/dt=2024-02-01/a.csv").exists()
