@@ -71,7 +71,9 @@ def scan_new(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES,
             raise
         done = spark.createDataFrame([], "blob binary")
     unseen = versions.groupBy("blob").agg(F.min("path").alias("path")).join(done, "blob", "left_anti")
-    texts = versions.join(saved(unseen, "unseen"), ["path", "blob"])
+    chosen = saved(unseen, "unseen")
+    # A content without any path is addressed by NULL.
+    texts = versions.join(chosen, versions["path"].eqNullSafe(chosen["path"]) & (versions["blob"] == chosen["blob"])).select(versions["blob"], "text")
     spans = F.sort_array(F.concat(*(rule_spans(F.col("text"), rule, k) for k, rule in enumerate(rules))))
     texts.select("blob", spans.alias("spans"), F.lit(rules_version).alias("rules")).write.mode("append").parquet(ledger)
     return spark.read.schema(LEDGER).parquet(ledger).where(F.col("rules") == rules_version)
