@@ -125,7 +125,8 @@ def _first_centroids(rows: DataFrame, k: int, seed: int) -> np.ndarray:
 
 
 def _sums(dimensions: int) -> list[Column]:
-    return [F.sum(F.col("point")[d].cast("decimal(20,0)")).alias(f"s{d}") for d in range(dimensions)]
+    # Longs hold the sums of 2**36 vectors of the largest components.
+    return [F.sum(F.col("point")[d]).alias(f"s{d}") for d in range(dimensions)]
 
 
 def cluster_vectors(
@@ -160,7 +161,7 @@ def cluster_vectors(
         centroids, radius = now.centroids.copy(), np.zeros(len(now.centroids))
         totals = state.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.max("upper").alias("radius"), *_sums(dimensions))
         for t in totals.collect():
-            centroids[t.cluster] = [int(t[f"s{d}"]) // t.n for d in range(dimensions)]
+            centroids[t.cluster] = [t[f"s{d}"] // t.n for d in range(dimensions)]
             radius[t.cluster] = t.radius
         now = now.moved(centroids, radius * (1 + _SLACK))
     state = saved(state.mapInPandas(now.step, STATE), "vectors")
