@@ -432,6 +432,11 @@ def stage_users_job(spark: SparkSession, root: str) -> DataFrame:
     return _stage(spark, root, "users")
 
 
+def merge_landing_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the files of a landing folder with all the columns that any of them carries; returns the columns."""
+    return landing.merge_all_columns(tables.read_table(spark, root, "landing_folder"), run_folder(spark, "merged"))
+
+
 def stage_songs_job(spark: SparkSession, root: str) -> DataFrame:
     """Merge every valid songs CSV object into one staged table aligned by column name."""
     return _stage(spark, root, "songs")

@@ -145,14 +145,6 @@ def read_report(spark: SparkSession, output_root: str, name: str) -> DataFrame:
     return spark.read.schema(REPORT_SCHEMAS[name]).parquet(path).select(*REPORT_COLUMNS[name])
 
 
-def publish_reports_by_date(reports: Reports, output_root: str) -> None:
-    """Replace the published rows of every date present in the reports; keep other dates."""
-    paths = report_paths(output_root)
-    publish.replace_dates(reports.genre_kpis, paths["genre_kpis"])
-    publish.replace_dates(reports.top_songs, paths["top_songs"])
-    publish.replace_dates(reports.top_genres, paths["top_genres"])
-
-
 def compute_reports(listens: DataFrame, songs: DataFrame) -> Reports:
     """The three reports straight from listens and songs, without writing anything."""
     return reports_from_counts(listener_track_counts(build_plays(listens, songs, with_ms=True)))
@@ -177,12 +169,11 @@ def republish_dates(spark: SparkSession, listens: DataFrame, songs: DataFrame, o
     counts_path = posixpath.join(run_folder(spark, "republish"), "listener_track_counts")
     listener_track_counts(build_plays(listens, songs, with_ms=True).where(chosen)).write.parquet(counts_path)
     counts = spark.read.parquet(counts_path)
-    publish_reports_by_date(reports_from_counts(counts), output_root)
-    published = read_report(spark, output_root, "genre_kpis").where(chosen).select("date").distinct()
-    emptied = published.where(~on_dates(counts)).collect()
+    reports, present = reports_from_counts(counts), on_dates(counts)
     for name in REPORTS:
-        for row in emptied:
-            publish.clear_date(spark, report_paths(output_root)[name], REPORT_SCHEMAS[name], row["date"])
+        publish.replace_chosen_dates(
+            getattr(reports, name), report_paths(output_root)[name], REPORT_SCHEMAS[name], chosen, present
+        )
 
 
 def backfill_date_range(
@@ -210,7 +201,6 @@ __all__ = [
     "backfill_date_range",
     "check_inputs",
     "compute_reports",
-    "publish_reports_by_date",
     "daily_reports_run",
     "listener_track_counts",
     "on_dates",

@@ -4,8 +4,8 @@ Landing objects arrive as rows of (path, dataset, landed_at, n_bytes, body). Eac
 file carries its own header, so columns drift from file to file: names change case,
 move, go missing or gain extras. A single Spark CSV scan would map columns by
 position, so each body is parsed on the executors by ``mapInPandas`` with the
-standard-library CSV reader, aligned by lower-cased header name to the dataset's
-declared columns, and emitted as rows. Spark then types, filters and writes them.
+standard-library CSV reader and emitted as rows that carry their file's header.
+Spark then matches fields to columns by lower-cased name, types and writes them.
 
 A file is rejected whole, never row by row: zero bytes (``empty``), invalid UTF-8
 (``unreadable``), header names that collide after lower-casing, a row with more
@@ -16,14 +16,14 @@ from __future__ import annotations
 
 import csv
 import io
+import posixpath
 import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from melodata.functions import integer_value
 
@@ -59,6 +59,9 @@ STAGED_COLUMNS = {
     ),
 }
 
+# Columns that a merged table has even if no file carries them.
+REQUIRED_COLUMNS = {"users": ("user_id",), "songs": ("track_id",), "streams": ("user_id", "track_id", "listen_time")}
+
 # Rows emitted per pandas batch while exploding one file, bounding executor memory.
 ROWS_PER_BATCH = 20_000
 _LAST_LINE = "end of file"
@@ -101,104 +104,79 @@ def _records(text: str) -> list[list[str]] | None:
     return [r for r in rows[:-1] if r] if rows[-1] == [_LAST_LINE] else None
 
 
-def parse_body(body: bytes | None, columns: Sequence[str]) -> tuple[str, list[list[str | None]]]:
-    """Verdict and aligned rows of one CSV body.
+def read_body(body: bytes | None) -> tuple[str, list[str], list[list[str | None]]]:
+    """Verdict, lower-cased header and data rows of one CSV body; a rejected file has neither header nor rows.
 
-    Rows hold one value per declared column (NULL where the file lacks the column or
-    the row is short); NA tokens become NULL; undeclared columns are dropped.
+    Rows hold the fields in header order, with NULL for NA tokens. A short row lacks the last fields.
     """
     if body is None or len(body) == 0:
-        return EMPTY, []
+        return EMPTY, [], []
     try:
         text = bytes(body).decode("utf-8-sig")
     except UnicodeDecodeError:
-        return UNREADABLE, []
+        return UNREADABLE, [], []
     records = _records(text)
     if records is None:
-        return MALFORMED, []
+        return MALFORMED, [], []
     if not records:
-        return ACCEPTED, []
+        return ACCEPTED, [], []
     header = [name.lower() for name in records[0]]
-    if len(set(header)) != len(header):
-        return MALFORMED, []
-    width = len(header)
-    data = records[1:]
-    if any(len(r) > width for r in data):
-        return MALFORMED, []
-    positions = {name: i for i, name in enumerate(header)}
-    picks = [positions.get(c) for c in columns]
-    out = []
-    for r in data:
-        n = len(r)
-        out.append(
-            [
-                None if (p is None or p >= n or r[p] in NA_TOKENS) else r[p]
-                for p in picks
-            ]
-        )
-    return ACCEPTED, out
-
-
-def _parsed_schema(columns: Sequence[str]) -> T.StructType:
-    fields = [
-        T.StructField("path", T.StringType()),
-        T.StructField("dataset", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("n_rows", T.LongType()),
-        T.StructField("row_no", T.LongType()),
-    ]
-    fields += [T.StructField(f"c_{i}", T.StringType()) for i in range(len(columns))]
-    return T.StructType(fields)
-
-
-def _explode_files(columns: Sequence[str]):
-    names = ["path", "dataset", "status", "n_rows", "row_no"] + [f"c_{i}" for i in range(len(columns))]
+    if len(set(header)) != len(header) or any(len(r) > len(header) for r in records):
+        return MALFORMED, [], []
+    return ACCEPTED, header, [[None if f in NA_TOKENS else f for f in r] for r in records[1:]]
+
+
+PARSED = (
+    "path string, dataset string, landed_at timestamp, status string, n_rows bigint, row_no bigint, "
+    "header array<string>, fields array<string>"
+)
 
+
+def _explode_files(with_rows: bool):
     def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for path, dataset, body in zip(batch["path"], batch["dataset"], batch["body"]):
-                if not path.endswith(CSV_SUFFIX):
-                    status, rows = IGNORED, []
-                else:
-                    status, rows = parse_body(body, columns)
+            for path, dataset, landed_at, body in zip(
+                batch["path"], batch["dataset"], batch["landed_at"], batch["body"], strict=True
+            ):
+                status, header, rows = read_body(body) if is_csv_path(path) else (IGNORED, [], [])
                 # One summary row per file (row_no 0), then its data rows from 1.
-                yield pd.DataFrame(
-                    [[path, dataset, status, len(rows), 0] + [None] * len(columns)], columns=names
-                )
-                for start in range(0, len(rows), ROWS_PER_BATCH):
-                    chunk = rows[start : start + ROWS_PER_BATCH]
-                    yield pd.DataFrame(
-                        [
-                            [path, dataset, status, None, start + i + 1] + r
-                            for i, r in enumerate(chunk)
-                        ],
-                        columns=names,
-                    )
+                numbered = [(len(rows), 0, header, None)]
+                numbered += [(None, i, header, r) for i, r in enumerate(rows, 1)] if with_rows else []
+                for start in range(0, len(numbered), ROWS_PER_BATCH):
+                    chunk = pd.DataFrame(numbered[start : start + ROWS_PER_BATCH], columns=["n_rows", "row_no", "header", "fields"])
+                    file = chunk.assign(path=path, dataset=dataset, landed_at=landed_at, status=status)
+                    yield file.astype({"n_rows": "Int64"})
 
     return explode
 
 
-def parse_landing(landing: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Per landing object a summary row (row_no 0: status, n_rows) and its aligned data rows.
+def parse_landing(landing: DataFrame, with_rows: bool = True) -> DataFrame:
+    """Per landing object a summary row (row_no 0: status, n_rows, header) and its data rows with all their fields.
 
     Files are spread over tasks by Spark; each task parses its files one at a time
-    and emits rows in bounded batches.
+    and emits rows in bounded batches. Save the result before using it twice, so that each file is read once.
     """
-    return landing.select("path", "dataset", "body").mapInPandas(
-        _explode_files(columns), _parsed_schema(columns)
-    )
+    return landing.select("path", "dataset", "landed_at", "body").mapInPandas(_explode_files(with_rows), PARSED)
 
 
 def file_verdicts(parsed: DataFrame) -> DataFrame:
     """(path, dataset, status, n_rows) per landing object from a parsed frame."""
-    return parsed.where(F.col("row_no") == 0).select(
-        "path", "dataset", "status", F.col("n_rows").cast("bigint").alias("n_rows")
-    )
+    return parsed.where(F.col("row_no") == 0).select("path", "dataset", "status", "n_rows")
 
 
 def landing_file_report(landing: DataFrame) -> DataFrame:
     """Classify every landing object as accepted, ignored, empty, malformed or unreadable."""
-    return file_verdicts(parse_landing(landing))
+    return file_verdicts(parse_landing(landing, with_rows=False))
+
+
+def field(name: str) -> Column:
+    """The field of a parsed data row under a lower-cased column name, NULL if its file lacks the column."""
+    return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
+
+
+def data_rows(parsed: DataFrame, dataset: str) -> DataFrame:
+    """The parsed data rows of a dataset's accepted files."""
+    return parsed.where((F.col("dataset") == dataset) & (F.col("row_no") > 0) & (F.col("status") == ACCEPTED))
 
 
 def _typed(dataset: str, name: str, value):
@@ -211,13 +189,10 @@ def _typed(dataset: str, name: str, value):
     return value
 
 
-def staged_rows(parsed: DataFrame, dataset: str) -> DataFrame:
-    """Accepted data rows of a parsed frame as the dataset's typed staged columns."""
-    columns = STAGED_COLUMNS[dataset]
-    rows = parsed.where((F.col("row_no") > 0) & (F.col("status") == ACCEPTED))
-    return rows.select(
-        *[_typed(dataset, c, F.col(f"c_{i}")).alias(c) for i, c in enumerate(columns)],
-        F.col("path").alias("source_path"),
+def staged_rows(parsed: DataFrame, dataset: str, *more: str) -> DataFrame:
+    """Accepted data rows of a parsed frame as the dataset's typed staged columns, with ``more`` columns of the frame."""
+    return data_rows(parsed, dataset).select(
+        *[_typed(dataset, c, field(c)).alias(c) for c in STAGED_COLUMNS[dataset]], F.col("path").alias("source_path"), *more
     )
 
 
@@ -230,16 +205,15 @@ def staged_schema(dataset: str) -> str:
     return ", ".join([*cols, "source_path string"])
 
 
-def parse_dataset(landing: DataFrame, dataset: str) -> DataFrame:
-    """Parse the landing objects of one dataset against its declared columns."""
-    return parse_landing(
-        landing.where(F.col("dataset") == dataset), STAGED_COLUMNS[dataset]
-    )
-
-
 def stage_dataset(landing: DataFrame, dataset: str) -> DataFrame:
     """The merged staged table of one dataset: every row of every accepted file, aligned by name."""
-    return staged_rows(parse_dataset(landing, dataset), dataset)
+    return staged_rows(parse_landing(landing.where(F.col("dataset") == dataset)), dataset)
+
+
+def any_accepted(parsed: DataFrame, dataset: str) -> bool:
+    """Whether a parsed frame holds an accepted file of the dataset, header-only ones included."""
+    found = parsed.where((F.col("row_no") == 0) & (F.col("dataset") == dataset) & (F.col("status") == ACCEPTED))
+    return not found.isEmpty()
 
 
 def write_staged(
@@ -251,11 +225,56 @@ def write_staged(
     file is accepted the old staged table is left in place. Returns ``(staged, verdicts)``
     of this run, both backed by the checkpointed parse.
     """
-    parsed = parse_dataset(landing, dataset).checkpoint(eager=True)
+    parsed = parse_landing(landing.where(F.col("dataset") == dataset)).checkpoint(eager=True)
     verdicts = file_verdicts(parsed)
     if report_path is not None:
         verdicts.write.mode("overwrite").parquet(report_path)
-    accepted = verdicts.where(F.col("status") == ACCEPTED).limit(1).count() > 0
-    if accepted:
+    if any_accepted(parsed, dataset):
         staged_rows(parsed, dataset).write.mode("overwrite").parquet(staged_path)
     return staged_rows(parsed, dataset), verdicts
+
+
+def merged_columns(parsed: DataFrame) -> DataFrame:
+    """(dataset, column_name, position, n_files) of the table that holds every column of a dataset's accepted files.
+
+    The required columns come first, even if no file has them, then the others as first seen, taking files by
+    path and columns in header order.
+    """
+    files = parsed.where((F.col("row_no") == 0) & (F.col("status") == ACCEPTED))
+    needed = F.create_map(*[x for d, cs in REQUIRED_COLUMNS.items() for x in (F.lit(d), F.array(*map(F.lit, cs)))])
+    required = files.select("dataset").distinct().select("dataset", F.posexplode(needed[F.col("dataset")]).alias("pos", "column_name"))
+    seen = files.select("dataset", "path", F.posexplode("header").alias("pos", "column_name"))
+    places = seen.select("dataset", "column_name", F.lit(1).alias("n"), F.struct(F.lit(1).alias("late"), "path", "pos").alias("first"))
+    places = places.union(
+        required.select("dataset", "column_name", F.lit(0), F.struct(F.lit(0), F.lit(""), "pos"))
+    )
+    found = places.groupBy("dataset", "column_name").agg(F.sum("n").alias("n_files"), F.min("first").alias("first"))
+    order = Window.partitionBy("dataset").orderBy("first")
+    return found.select("dataset", "column_name", F.row_number().over(order).alias("position"), "n_files")
+
+
+def merge_all_columns(landing: DataFrame, folder: str) -> DataFrame:
+    """Write one table per dataset with every column that any accepted file carries, all as text; describe them.
+
+    ``folder``/dataset holds the rows of all accepted files, matched by lower-cased column name, NULL where a file lacks
+    the column. Returns a row per column: ``dataset``, ``column_name``, ``position`` (from 1), ``n_files`` that have it,
+    ``n_rows`` of the table and ``n_values`` that are not NULL. A dataset without accepted files keeps its old table
+    and gives no rows.
+
+    Each file is read once. The headers fix the columns, whose names pass through the driver, and rows and values
+    are counted while the table is written.
+    """
+    spark = landing.sparkSession
+    parsed = parse_landing(landing).checkpoint(eager=True)
+    columns, described = {}, []
+    for c in merged_columns(parsed).orderBy("dataset", "position").collect():
+        columns.setdefault(c.dataset, []).append(c)
+    for dataset, found in columns.items():
+        counts = Observation(dataset)
+        rows = data_rows(parsed, dataset).select(*[field(c.column_name).alias(c.column_name) for c in found])
+        values = [F.count(rows[k]).alias(str(k)) for k in range(len(found))]
+        rows.observe(counts, F.count(F.lit(1)).alias("rows"), *values).write.mode("overwrite").parquet(posixpath.join(folder, dataset))
+        described += [(*c[:4], counts.get["rows"], counts.get[str(k)]) for k, c in enumerate(found)]
+    return spark.createDataFrame(
+        described, "dataset string, column_name string, position int, n_files bigint, n_rows bigint, n_values bigint"
+    )

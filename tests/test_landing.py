@@ -14,8 +14,10 @@ STREAM_COLUMNS = landing.STAGED_COLUMNS["streams"]
 
 
 def parse(text: bytes | str):
-    body = text.encode("utf-8") if isinstance(text, str) else text
-    return landing.parse_body(body, STREAM_COLUMNS)
+    """Verdict and rows of a body, with the fields in the order of the staged streams columns."""
+    status, header, rows = landing.read_body(text.encode("utf-8") if isinstance(text, str) else text)
+    named = [dict(zip(header, r)) for r in rows]
+    return status, [[r.get(c) for c in STREAM_COLUMNS] for r in named]
 
 
 def test_plain_file():
@@ -130,3 +132,36 @@ def test_staging_leaves_old_table_when_nothing_is_valid(spark, tmp_path):
     spark.createDataFrame([("old",)], "track_id string").write.parquet(target)
     landing.write_staged(spark, objects, "songs", target)
     assert [r["track_id"] for r in spark.read.parquet(target).collect()] == ["old"]
+
+
+def test_merged_tables_keep_every_column(spark, tmp_path):
+    now = dt.datetime(2024, 1, 2)
+    objects = [
+        ("data/streams/b.csv", "Tempo,TRACK_ID,user_id\n90,A,1\nNA,B\n"),
+        ("data/streams/a.csv", "user_id,Device,plan x\n2,web,\n"),
+        ("data/streams/_c.csv", "plan x,,tempo\n"),
+        ("data/streams/d.csv", "user_id,other\n1,2,3\n"),
+        ("data/users/u.csv", "name\nAda\n"),
+        ("data/songs/s.txt", "track_id\nA\n"),
+    ]
+    rows = [(p, p.split("/")[1], now, len(b), bytearray(b.encode())) for p, b in objects]
+    landed = spark.createDataFrame(rows, "path string, dataset string, landed_at timestamp, n_bytes bigint, body binary")
+    got = landing.merge_all_columns(landed, str(tmp_path)).collect()
+    assert sorted(tuple(r) for r in got) == [
+        ("streams", "", 5, 1, 3, 0),
+        ("streams", "device", 7, 1, 3, 1),
+        ("streams", "listen_time", 3, 0, 3, 0),
+        ("streams", "plan x", 4, 2, 3, 0),
+        ("streams", "tempo", 6, 2, 3, 1),
+        ("streams", "track_id", 2, 1, 3, 2),
+        ("streams", "user_id", 1, 2, 3, 2),
+        ("users", "name", 2, 1, 1, 1),
+        ("users", "user_id", 1, 0, 1, 0),
+    ]
+    stored = spark.read.parquet(str(tmp_path / "streams"))
+    assert stored.columns == ["user_id", "track_id", "listen_time", "plan x", "", "tempo", "device"]
+    assert sorted((r["user_id"] or "", r["track_id"], r["tempo"]) for r in stored.collect()) == [
+        ("", "B", None),
+        ("1", "A", "90"),
+        ("2", None, None),
+    ]

@@ -107,6 +107,51 @@ def test_dates_without_plays_leave_all_reports(spark, tmp_path):
     assert {r["date"] for r in daily.read_report(spark, out, "top_songs").collect()} == {dt.date(2024, 2, 2), dt.date(2024, 3, 1)}
 
 
+def test_stopped_clearing_is_completed_by_a_rerun(spark, tmp_path, monkeypatch):
+    out = str(tmp_path / "reports")
+    songs = spark.createDataFrame([("t", "pop", "60000")], "track_id string, track_genre string, duration_ms string")
+    rows = [(1, "t", "2024-02-01 10:00:00"), (2, "t", "2024-02-02 10:00:00")]
+    listens = spark.createDataFrame(rows, "user_id bigint, track_id string, listen_time string")
+    daily.daily_reports_run(spark, listens, songs, listens, out)
+    clear = publish.clear_date
+
+    def clear_one_table(spark, path, *rest):
+        if "genre_kpis" not in path:
+            raise InterruptedError
+        clear(spark, path, *rest)
+
+    monkeypatch.setattr(publish, "clear_date", clear_one_table)
+    run = (spark, listens.where("user_id = 2"), songs, out, "2024-02-01", "2024-02-07")
+    with pytest.raises(InterruptedError):
+        daily.backfill_date_range(*run)
+    monkeypatch.undo()
+    daily.backfill_date_range(*run)
+    for name in daily.REPORTS:
+        assert [r["date"] for r in daily.read_report(spark, out, name).collect()] == [dt.date(2024, 2, 2)]
+
+
+def test_landed_files_are_read_once(spark, tmp_path):
+    log = tmp_path / "reads"
+    files = [
+        ("data/users/u.csv", "users", b"user_id\n1\n"),
+        ("data/songs/s.csv", "songs", b"track_id,track_genre,duration_ms\nt,pop,60000\n"),
+        ("data/streams/a.csv", "streams", b"user_id,track_id,listen_time\n1,t,2024-02-01 10:00:00\n"),
+    ]
+    listing = spark.createDataFrame([f[:2] for f in files], "path string, dataset string")
+    listing = listing.select("*", F.lit(dt.datetime(2024, 2, 2)).alias("landed_at"), F.lit(1).cast("bigint").alias("n_bytes"))
+    bodies = {path: body for path, _, body in files}
+
+    def read(batches):
+        for batch in batches:
+            with log.open("a") as lines:
+                lines.writelines(f"{path}\n" for path in batch["path"])
+            yield batch.assign(body=batch["path"].map(bodies))
+
+    objects = listing.mapInPandas(read, "path string, dataset string, landed_at timestamp, n_bytes bigint, body binary")
+    assert ingest.publish_landed(spark, objects, str(tmp_path / "out"), listing)
+    assert sorted(log.read_text().split()) == sorted(bodies)
+
+
 def test_landing_folder_to_reports_and_archive(spark, tmp_path):
     root, out = tmp_path / "area", str(tmp_path / "out")
     files = {
