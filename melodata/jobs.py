@@ -16,6 +16,7 @@ from melodata.operators import (
     artists,
     catalogue,
     charts,
+    concurrency,
     eventtime,
     kpis,
     learning,
@@ -28,7 +29,7 @@ from melodata.operators import (
     sketches,
 )
 from melodata.operators import audit
-from melodata.plans import daily, ingest, withdrawal
+from melodata.plans import daily, ingest, versions, withdrawal
 from melodata.session import checkpoint_root, run_folder
 from melodata.sinks import archive, publish, staging
 from melodata.sources import landing, tables
@@ -384,6 +385,18 @@ def skip_rates_table(spark: SparkSession, root: str) -> DataFrame:
     return charts.track_skip_rates(tables.read_listens(spark, root), tables.read_songs(spark, root))
 
 
+def concurrent_plays_table(spark: SparkSession, root: str) -> DataFrame:
+    """The most plays running at the same moment of each date."""
+    return concurrency.peak_concurrent_plays(tables.read_listens(spark, root), tables.read_songs(spark, root))
+
+
+def report_versions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the reports as one version per landing day; returns the plays that each version changed."""
+    out = run_folder(spark, "report_versions")
+    versions.publish_versions(spark, tables.read_listens(spark, root), tables.read_songs(spark, root), out)
+    return versions.version_changes(spark, out)
+
+
 def warehouse_job(spark: SparkSession, root: str) -> DataFrame:
     """Load plays and their dimensions into warehouse tables; returns the plays."""
     return staging.load_warehouse(
