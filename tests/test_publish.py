@@ -89,6 +89,17 @@ def test_archive_moves_retries_and_refuses_nested_destination(spark, tmp_path):
     assert archive.archive_landing_objects(empty, uri, "data/", "archive/", report).count() == 0
 
 
+def test_large_files_are_archived_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "PART_BYTES", 1000)
+    source = tmp_path / "data/streams/a.csv"
+    source.parent.mkdir(parents=True)
+    body = os.urandom(10_500)
+    source.write_bytes(body)
+    fs, base = archive.pafs.FileSystem.from_uri(archive.filesystem_uri(str(tmp_path)))
+    assert archive._move_one(fs, base, "data/streams/a.csv", "archive/a.csv") == "moved"
+    assert (tmp_path / "archive/a.csv").read_bytes() == body and not source.exists()
+
+
 def test_dates_without_plays_leave_all_reports(spark, tmp_path):
     out = str(tmp_path / "reports")
     songs = spark.createDataFrame([("t", "pop", "60000")], "track_id string, track_genre string, duration_ms string")
