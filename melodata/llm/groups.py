@@ -11,6 +11,8 @@ from melodata.llm.joins import hot_keys, join_spread, saved
 
 # Members of one bucket that a task compares with the others of that bucket.
 SLICE_MEMBERS = 1000
+# Rounds in which members are linked to one member of each bucket.
+STAR_ROUNDS = 4
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -49,29 +51,39 @@ def connect(
     signatures; pairs above ``most`` are not looked at. ``confirm`` takes pairs (a, b) and returns
     those that hold.
 
-    Listing all pairs of a bucket would grow with its square, so a first pass links each id
-    only to the nearest of its buckets' smallest ids. That joins nearly all members of large groups.
-    A second pass compares what is left: members of a bucket that still have different labels.
+    Listing all pairs of a bucket would grow with its square. So in several rounds each bucket names one of its members,
+    and each other member that is not in the same group yet is linked to the nearest of the members that its buckets named.
+    That joins nearly all that belongs together. A last pass compares what is left: members of a bucket that
+    are still in different groups.
     """
-    centres = members.groupBy("bucket").agg(F.min_by("sig", "id").alias("centre_sig"), F.min("id").alias("centre"))
-    gap = distance(F.col("sig"), F.col("centre_sig"))
-    star = join_spread(members, centres, "bucket", "id").where((F.col("id") != F.col("centre")) & (gap <= most))
-    nearest = star.groupBy(F.col("id").alias("b")).agg(F.min(F.struct(gap.alias("gap"), "centre")).alias("to"))
-    first = saved(confirm(saved(nearest.select(F.col("to.centre").alias("a"), "b"), "pairs")), "links")
-    labels = components(first)
-
-    labelled = saved(
-        members.join(labels, "id", "left").select("bucket", "id", "sig", F.coalesce("label", "id").alias("label")), "members"
-    )
-    open_buckets = (
-        labelled.groupBy("bucket")
-        .agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("n"))
-        .where("low < high")
-        .select("bucket", F.ceil(F.col("n") / SLICE_MEMBERS).cast("int").alias("slices"))
-    )
-    left_over = saved(join_spread(labelled, open_buckets, "bucket", "id"), "members")
-    one = left_over.withColumn("slice", F.pmod(F.xxhash64("id"), F.col("slices")).cast("int")).alias("x")
-    other = left_over.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).alias("y")
+    links, left = None, members.withColumn("label", F.col("id"))
+    for turn in range(STAR_ROUNDS):
+        order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
+        named = F.min_by(F.struct("id", "sig", "label"), order).alias("named")
+        centres = left.groupBy("bucket").agg(named, F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        gap = distance(F.col("sig"), F.col("named.sig"))
+        star = join_spread(left, centres.select("bucket", "named"), "bucket", "id")
+        star = star.where((F.col("label") != F.col("named.label")) & (gap <= most))
+        nearest = star.groupBy(F.col("id").alias("b")).agg(F.min(F.struct(gap.alias("gap"), "named.id")).alias("to"))
+        found = confirm(saved(nearest.select(F.col("to.id").alias("a"), "b"), "pairs")).select("a", "b")
+        links = saved(found if links is None else links.union(found), "links")
+        labels = components(links)
+        labelled = saved(
+            left.drop("label").join(labels, "id", "left").select("bucket", "id", "sig", F.coalesce("label", "id").alias("label")),
+            "members",
+        )
+        open_buckets = (
+            labelled.groupBy("bucket")
+            .agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("n"))
+            .where("low < high")
+            .select("bucket", F.ceil(F.col("n") / SLICE_MEMBERS).cast("int").alias("slices"))
+        )
+        sliced = saved(join_spread(labelled, open_buckets, "bucket", "id"), "members")
+        left = sliced.drop("slices")
+        if left.isEmpty():
+            return labels
+    one = sliced.withColumn("slice", F.pmod(F.xxhash64("id"), F.col("slices")).cast("int")).alias("x")
+    other = sliced.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).alias("y")
     pairs = one.join(
         other,
         (F.col("x.bucket") == F.col("y.bucket"))
@@ -80,5 +92,5 @@ def connect(
         & (F.col("x.label") != F.col("y.label"))
         & (distance(F.col("x.sig"), F.col("y.sig")) <= most),
     ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-    second = confirm(saved(pairs.distinct(), "pairs"))
-    return components(saved(first.union(second.select("a", "b")), "links"))
+    last = confirm(saved(pairs.distinct(), "pairs"))
+    return components(saved(links.union(last.select("a", "b")), "links"))

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from melodata.session import run_folder
 
 # A key with more than one in HOT_SHARE of the rows is split, so at most HOT_SHARE keys are.
 HOT_SHARE = 1000
-# Bits of the membership bitmap, 64 to a row: 65,536 rows of two longs at most, about 1 MB.
-BITMAP_BITS = 1 << 22
+# Bits of the membership bitmap, 64 to a row: 524,288 rows of two longs at most, about 8 MB.
+LEAST_BITMAP_BITS, MOST_BITMAP_BITS = 1 << 22, 1 << 25
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -47,17 +47,15 @@ def join_spread(
     return left.drop("_slices").join(right.drop("_slices"), [key, "_slice"], how).drop("_slice")
 
 
-def _slot(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(BITMAP_BITS))
-
-
 def maybe_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Rows whose key may be among ``keys``: all that are, and some of the others.
+    """Rows whose key may be among the saved ``keys``: all that are, and some of the others.
 
-    The keys set bits of a fixed-size bitmap, the only thing broadcast. It spares a following
-    exact join from shuffling rows that can't match.
+    The keys set bits of a bitmap, the only thing broadcast. It spares a following exact join from shuffling
+    rows that can't match. The bitmap grows with the number of keys, so that about one other row in nine passes. Beyond
+    its limit, reached at four million keys, more and more others pass; the join that follows is exact all the same.
     """
-    slot = _slot(F.col(key))
+    bits = min(max(LEAST_BITMAP_BITS, 8 << max(keys.count() - 1, 0).bit_length()), MOST_BITMAP_BITS)
+    slot = F.pmod(F.xxhash64(F.col(key)), F.lit(bits))
     bitmap = keys.groupBy(F.shiftright(slot, 6).alias("_word")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64({key}), 64) as int))")).alias("_bits")
     )

@@ -22,7 +22,7 @@ SHINGLE_WORDS = 5
 # Two sets of similarity 0.85 share no band of five samples among 32 once in 10**8 cases.
 BANDS, BAND_ROWS = 32, 5
 SAMPLES = BANDS * BAND_ROWS
-SKETCH_WORDS = 8
+SKETCH_WORDS = 16
 _NO_ID = -(1 << 63)
 _RNG = np.random.default_rng(7)
 _FACTOR = _RNG.integers(1, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -122,8 +122,8 @@ def near_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
         one = saved(join_spread(pairs, texts.toDF("a", "text_a"), "a", "b"), "pairs")
         return join_spread(one, texts.toDF("b", "text_b"), "b", "a").mapInPandas(_alike(percent), "a long, b long")
 
-    # The cut lies about six standard deviations below the least similarity asked for.
-    found = connect(saved(members, "members"), _distance, differing_bits(percent / 100 - 0.25), confirm)
+    # One true pair in a hundred thousand at the least similarity has sketches that differ by more.
+    found = connect(saved(members, "members"), _distance, differing_bits(percent / 100 - 0.15), confirm)
     labels = classes.join(found.withColumnRenamed("id", "first"), "first", "left").select(
         "key", F.coalesce("label", "first").alias("label")
     )
