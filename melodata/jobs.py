@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from melodata.operators import (
+    alerts,
     artists,
     catalogue,
     charts,
     concurrency,
     eventtime,
+    fans,
     kpis,
     learning,
     listeners,
@@ -397,6 +399,31 @@ def report_versions_job(spark: SparkSession, root: str) -> DataFrame:
     return versions.version_changes(spark, out)
 
 
+def play_alerts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the genre KPIs, then list the days on which a genre's plays left its recent normal."""
+    out = run_folder(spark, "play_alerts")
+    publish.replace_all(genre_kpis_report(spark, root), daily.report_paths(out)["genre_kpis"])
+    return alerts.genre_play_alerts(daily.read_report(spark, out, "genre_kpis"))
+
+
+def payout_shares_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish each month's statement of artists' shares, replacing an earlier one whole; returns all statements."""
+    shares = fans.artist_payout_shares(tables.read_listens(spark, root), tables.read_songs(spark, root))
+    path = run_folder(spark, "payout_shares")
+    shares.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+    return spark.read.schema(shares.schema).parquet(path).select(*shares.columns)
+
+
+def listener_recap_table(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's plays, favourites and place among the fans of the favourite artist."""
+    return fans.listener_recap(tables.read_listens(spark, root), tables.read_songs(spark, root))
+
+
+def validate_landing_job(spark: SparkSession, root: str) -> DataFrame:
+    """Check the rows of every accepted landing file and set aside those that can't be used."""
+    return landing.validate_landing(tables.read_table(spark, root, "landing_folder"), run_folder(spark, "validated"))
+
+
 def warehouse_job(spark: SparkSession, root: str) -> DataFrame:
     """Load plays and their dimensions into warehouse tables; returns the plays."""
     return staging.load_warehouse(

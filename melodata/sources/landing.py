@@ -19,13 +19,14 @@ import io
 import posixpath
 import sys
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from melodata.functions import integer_value
+from melodata.functions import integer_value, listen_date
 
 CSV_SUFFIX = ".csv"
 DATASETS = ("users", "songs", "streams")
@@ -189,7 +190,7 @@ def _typed(dataset: str, name: str, value):
     return value
 
 
-def staged_rows(parsed: DataFrame, dataset: str, *more: str) -> DataFrame:
+def staged_rows(parsed: DataFrame, dataset: str, *more: str | Column) -> DataFrame:
     """Accepted data rows of a parsed frame as the dataset's typed staged columns, with ``more`` columns of the frame."""
     return data_rows(parsed, dataset).select(
         *[_typed(dataset, c, field(c)).alias(c) for c in STAGED_COLUMNS[dataset]], F.col("path").alias("source_path"), *more
@@ -278,3 +279,50 @@ def merge_all_columns(landing: DataFrame, folder: str) -> DataFrame:
     return spark.createDataFrame(
         described, "dataset string, column_name string, position int, n_files bigint, n_rows bigint, n_values bigint"
     )
+
+
+REASONS = ("missing", "bad_time", "unknown_track", "repeated")
+
+
+def checked_rows(parsed: DataFrame, dataset: str) -> DataFrame:
+    """The staged rows of a dataset with the first ``reason`` for which a row can't be used, NULL if there is none.
+
+    A required column is missing, a play's time is unreadable or no accepted songs file has its track, or an earlier
+    row equals it in all staged columns. Files are taken by arrival and path.
+    """
+    columns = STAGED_COLUMNS[dataset]
+    rows = staged_rows(parsed, dataset, "path", F.struct("landed_at", "path", "row_no").alias("place"))
+    first = F.min("place").over(Window.partitionBy(*columns))
+    missing = reduce(Column.__or__, [F.col(c).isNull() for c in REQUIRED_COLUMNS[dataset]])
+    reason = F.when(missing, "missing")
+    if dataset == "streams":
+        tracks = staged_rows(parsed, "songs").where("track_id IS NOT NULL").select("track_id", F.lit(True).alias("known")).distinct()
+        rows = rows.join(tracks, "track_id", "left")
+        reason = reason.when(listen_date(F.col("listen_time")).isNull(), "bad_time").when(F.col("known").isNull(), "unknown_track")
+    return rows.withColumn("first", first).select(
+        *columns, "path", reason.when(F.col("place") != F.col("first"), "repeated").alias("reason")
+    )
+
+
+def validate_landing(landing: DataFrame, folder: str) -> DataFrame:
+    """Write the usable rows of all accepted files and, apart from them, the others with their file and reason.
+
+    ``folder``/valid and ``folder``/rejected hold a table for each dataset, ``folder``/landing_file_report the verdict on every
+    file. Returns a row per accepted file: ``path``, ``dataset``, ``n_rows``, the rows set aside by reason, and ``n_valid``.
+    A file that is delivered again adds no valid rows.
+    """
+    spark = landing.sparkSession
+    parsed = parse_landing(landing).checkpoint(eager=True)
+    verdicts = file_verdicts(parsed)
+    verdicts.write.mode("overwrite").parquet(posixpath.join(folder, "landing_file_report"))
+    counts = spark.createDataFrame([], "path string, reason string, n bigint")
+    for dataset in DATASETS:
+        checked = posixpath.join(folder, "checked", dataset)
+        checked_rows(parsed, dataset).write.mode("overwrite").parquet(checked)
+        rows = spark.read.parquet(checked)
+        rows.where("reason IS NULL").drop("reason").write.mode("overwrite").parquet(posixpath.join(folder, "valid", dataset))
+        rows.where("reason IS NOT NULL").write.mode("overwrite").parquet(posixpath.join(folder, "rejected", dataset))
+        counts = counts.union(rows.groupBy("path", F.coalesce("reason", F.lit("valid")).alias("reason")).agg(F.count(F.lit(1)).alias("n")))
+    by_reason = counts.groupBy("path").pivot("reason", [*REASONS, "valid"]).agg(F.sum("n"))
+    files = verdicts.where(F.col("status") == ACCEPTED).join(by_reason, "path", "left")
+    return files.select("path", "dataset", "n_rows", *(F.coalesce(r, F.lit(0)).alias(f"n_{r}") for r in (*REASONS, "valid")))

@@ -165,3 +165,25 @@ def test_merged_tables_keep_every_column(spark, tmp_path):
         ("1", "A", "90"),
         ("2", None, None),
     ]
+
+
+def test_rows_are_checked_and_repeats_set_aside(spark, tmp_path):
+    songs, plays = "track_id,track_genre\nA,pop\n,x\nA,pop\n", "1,A,2024-01-01 00:00:00\n2,A,junk\n3,Z,2024-01-01 00:00:00\n,A,t\n"
+    objects = [
+        ("data/songs/s.csv", 1, songs),
+        ("data/streams/b.csv", 2, H + plays + "4,A,2024-01-01 00:00:00\n"),
+        ("data/streams/z.csv", 1, H + plays),
+        ("data/streams/head.csv", 1, H),
+        ("data/streams/bad.csv", 1, H + "1,A,t,x\n"),
+    ]
+    rows = [(p, p.split("/")[1], dt.datetime(2024, 1, day), len(b), bytearray(b.encode())) for p, day, b in objects]
+    landed = spark.createDataFrame(rows, "path string, dataset string, landed_at timestamp, n_bytes bigint, body binary")
+    got = {r["path"].split("/")[-1]: tuple(r)[2:] for r in landing.validate_landing(landed, str(tmp_path)).collect()}
+    assert got == {
+        "s.csv": (3, 1, 0, 0, 1, 1),
+        "b.csv": (5, 1, 1, 1, 1, 1),
+        "z.csv": (4, 1, 1, 1, 0, 1),
+        "head.csv": (0, 0, 0, 0, 0, 0),
+    }
+    assert sorted(r["user_id"] for r in spark.read.parquet(str(tmp_path / "valid/streams")).collect()) == [1, 4]
+    assert spark.read.parquet(str(tmp_path / "rejected/streams")).count() == 7
