@@ -50,7 +50,8 @@ def repetition_rates(docs: DataFrame, weights: DataFrame | None = None) -> DataF
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = SEED) -> DataFrame:
     """``docs`` with each row repeated by a Poisson draw around its source's rate, in random order.
 
-    Takes ``doc_id``, ``source`` and any other columns, and adds ``copy`` (from 1). The draw inverts
+    Takes ``doc_id``, ``source`` and any other columns, which stay as they are, and adds ``copy`` (from 1) unless there
+    is a column of that name already. The draw inverts
     the Poisson distribution at a number hashed from ``seed`` and ``doc_id``, so a run can be repeated,
     and rows with the same id are repeated alike. All rows of a source take part whatever its size.
     An empty table gives no rows.
@@ -67,7 +68,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = S
     total = rates.agg(F.sum("documents").alias("n")).first()["n"] or 0
     large = rates.where(F.col("documents") * HOT_SHARE > total).drop("documents")
     small = rates.where(F.col("documents") * HOT_SHARE <= total).drop("documents")
-    keyed = docs.withColumn("_source", F.coalesce("source", F.lit("")))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    keyed = docs.select(row, "doc_id", F.coalesce("source", F.lit("")).alias("_source"))
     rare = keyed.join(F.broadcast(large.select("_source")), "_source", "left_anti").join(small, "_source")
     rated = keyed.join(F.broadcast(large), "_source").unionByName(rare)
 
@@ -78,7 +80,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = S
     times = F.aggregate(F.sequence(F.lit(1), F.col("_parts")), F.lit(0), lambda n, part: n + draw(part))
     repeated = rated.withColumn("_times", times).where("_times > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
     place = F.xxhash64(F.lit(seed + 1), "doc_id", "copy")
-    return repeated.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").select(*docs.columns, "copy")
+    return repeated.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").select(
+        *(F.col("row")[c].alias(c) for c in docs.columns), *([] if "copy" in docs.columns else ["copy"])
+    )
 
 
 def mixture_table(spark: SparkSession, root: str) -> DataFrame:

@@ -139,9 +139,11 @@ def near_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group; repeated rows with the same id and text stay once."""
-    kept = near_documents(docs, percent).where("kept").select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("_id")).distinct()
-    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))).withColumn("_copy", F.xxhash64("text"))
-    return named.dropDuplicates(["_id", "_copy"]).join(kept, "_id", "left_semi").select(*docs.columns)
+    kept = near_documents(docs, percent).where("kept").select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("id")).distinct()
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    named = docs.select(row, F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"), F.xxhash64("text").alias("copy"))
+    one_each = named.dropDuplicates(["id", "copy"]).join(kept, "id", "left_semi")
+    return one_each.select(*(F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def near_documents_report(spark: SparkSession, root: str) -> DataFrame:

@@ -28,6 +28,7 @@ REACH = LENGTH - ANCHOR + 1  # anchors to choose from in a window
 MOST_VARIANTS = 1000
 _SEGMENT = 1 << 20
 _SUFFIXES = 60_000
+_TABLE_ROWS = 200_000
 _DIVERSE = -1
 _RNG = np.random.default_rng(11)
 _BYTE = _RNG.integers(1, (1 << 64) - 1, 256, dtype=np.uint64, endpoint=True)
@@ -67,10 +68,26 @@ def stretches(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
 
 
 def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Stretches of many texts to a table, as short texts have few."""
+    found: list[tuple[np.ndarray, ...]] = []
+
+    def table() -> pd.DataFrame:
+        columns = [np.concatenate(c) for c in zip(*found, strict=True)]
+        found.clear()
+        return pd.DataFrame(dict(zip(("doc_id", "copy", "anchor", "whole", "first", "last"), columns, strict=True)))
+
     for batch in batches:
+        rows = 0
         for doc, copy, text in zip(batch["doc_id"], batch["copy"], batch["text"], strict=True):
-            for anchor, whole, first, last in stretches(text.encode("utf-8", "surrogatepass")):
-                yield pd.DataFrame({"doc_id": doc, "copy": copy, "anchor": anchor, "whole": whole, "first": first, "last": last})
+            for part in stretches(text.encode("utf-8", "surrogatepass")):
+                n = len(part[0])
+                found.append((np.full(n, doc), np.full(n, copy), *part))
+                rows += n
+                if rows > _TABLE_ROWS:
+                    yield table()
+                    rows = 0
+        if found:
+            yield table()
 
 
 def maximal_repeats(common: np.ndarray, before: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:

@@ -62,21 +62,24 @@ def log_odds(toxic: dict[str, float], clean: dict[str, float], share: float) ->
 
 
 def passages(weights: np.ndarray) -> list[tuple[int, int, float]]:
-    """All maximal scoring segments (first, last, score) of a sequence, in one pass from left to right."""
+    """All maximal scoring segments (first, last, score) of a sequence, in one pass from left to right.
+
+    Each segment knows the nearest earlier one that starts at a lower sum, so none is passed over twice.
+    """
     total = np.cumsum(weights)
-    found: list[tuple[int, int, float, float]] = []  # first, last, sum before it, sum at its end
+    found: list[tuple[int, int, float, float, int]] = []  # first, last, sum before it, sum at its end, that earlier one
     for at in np.flatnonzero(weights > 0).tolist():
-        first, low, high = at, float(total[at] - weights[at]), float(total[at])
+        first, low, high, k = at, float(total[at] - weights[at]), float(total[at]), len(found) - 1
         while True:
-            k = len(found) - 1
             while k >= 0 and found[k][2] >= low:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= high:
                 break
-            first, low = found[k][0], found[k][2]
+            first, _, low, _, before = found[k]
             del found[k:]
-        found.append((first, at, low, high))
-    return [(a, b, high - low) for a, b, low, high in found]
+            k = before
+        found.append((first, at, low, high, k))
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 @dataclass

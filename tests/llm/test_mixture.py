@@ -37,3 +37,13 @@ def test_sizes_are_flattened_by_default(spark):
 
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_columns_with_helper_names_repeated_rows_and_missing_ids(spark, tmp_path):
+    rows = [(i, "s", "c", "p") for i in (*range(200), 5, None)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, copy string, _parts string"))
+    mixed.write.parquet(str(tmp_path / "mixed"))
+    got = [tuple(r) for r in mixed.collect()]
+    assert got and set(got) <= set(rows) and got.count(rows[5]) % 2 == 0
+    longest = spark.createDataFrame([(1, "s", "word " * 1_000_000)], "doc_id long, source string, text string")
+    assert all(len(r.text) == 5_000_000 for r in mix_sources(longest).collect())

@@ -64,3 +64,10 @@ def test_repeated_and_missing_ids(spark):
     assert got == [(0, 0, True), (5, 0, False), (5, 0, False), (5, 0, False), (7, 7, True), (7, 7, True)]
     kept = keep_one_of_each(spark.createDataFrame(rows[:3] + rows[4:] + [(8, text, "", 0)], SCHEMA)).collect()
     assert sorted((r.doc_id, r.text or "") for r in kept) == [(5, text), (5, other), (7, ""), (7, "")]
+
+
+def test_columns_with_helper_names_stay(spark):
+    rows = [(1, "a b c d e f", "x", 7), (2, "a b c d e f", "y", 8), (3, "other words", None, None)]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, _id string, copy int"))
+    assert kept.columns == ["doc_id", "text", "_id", "copy"]
+    assert sorted(tuple(r) for r in kept.collect()) == [rows[0], rows[2]]

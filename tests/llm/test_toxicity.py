@@ -60,3 +60,10 @@ def test_without_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert [r.score for r in score_toxicity(docs, model).collect()] == [0.0]
+
+
+def test_many_toxic_words_take_linear_time():
+    falling = np.tile([1.0, -1.5], 100_000)  # each segment starts lower than all before it
+    assert len(passages(falling)) == 100_000
+    rising = np.concatenate((falling, np.tile([1.5, -1.0], 100_000)))
+    assert passages(rising)[-1][0] == 200_000
