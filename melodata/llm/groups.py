@@ -11,8 +11,6 @@ from melodata.llm.joins import hot_keys, join_spread, saved
 
 # Members of one bucket that a task compares with the others of that bucket.
 SLICE_MEMBERS = 1000
-# Rounds in which members are linked to one member of each bucket.
-STAR_ROUNDS = 4
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -43,7 +41,11 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def connect(
-    members: DataFrame, distance: Callable[[Column, Column], Column], most: int, confirm: Callable[[DataFrame], DataFrame]
+    members: DataFrame,
+    distance: Callable[[Column, Column], Column],
+    most: int,
+    confirm: Callable[[DataFrame], DataFrame],
+    rounds: int = 1,
 ) -> DataFrame:
     """(id, label) of the groups that the confirmed links between members of one bucket form.
 
@@ -51,34 +53,32 @@ def connect(
     signatures; pairs above ``most`` are not looked at. ``confirm`` takes pairs (a, b) and returns
     those that hold.
 
-    Listing all pairs of a bucket would grow with its square. So in several rounds each bucket names one of its members,
+    Listing all pairs of a bucket would grow with its square. So in each of ``rounds`` each bucket names one of its members,
     and each other member that is not in the same group yet is linked to the nearest of the members that its buckets named.
-    That joins nearly all that belongs together. A last pass compares what is left: members of a bucket that
+    That joins nearly all that belongs together, the more the more rounds. A last pass compares what is left: members of a bucket that
     are still in different groups.
     """
-    links, left = None, members.withColumn("label", F.col("id"))
-    for turn in range(STAR_ROUNDS):
+    links, left, hot = None, members.withColumn("label", F.col("id")), hot_keys(members, "bucket")
+    for turn in range(rounds):
         order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
         named = F.min_by(F.struct("id", "sig", "label"), order).alias("named")
         centres = left.groupBy("bucket").agg(named, F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
         gap = distance(F.col("sig"), F.col("named.sig"))
-        star = join_spread(left, centres.select("bucket", "named"), "bucket", "id")
+        star = join_spread(left, centres.select("bucket", "named"), "bucket", "id", hot=hot)
         star = star.where((F.col("label") != F.col("named.label")) & (gap <= most))
         nearest = star.groupBy(F.col("id").alias("b")).agg(F.min(F.struct(gap.alias("gap"), "named.id")).alias("to"))
         found = confirm(saved(nearest.select(F.col("to.id").alias("a"), "b"), "pairs")).select("a", "b")
         links = saved(found if links is None else links.union(found), "links")
         labels = components(links)
-        labelled = saved(
-            left.drop("label").join(labels, "id", "left").select("bucket", "id", "sig", F.coalesce("label", "id").alias("label")),
-            "members",
-        )
+        # Joined twice rather than saved, as most members need not be looked at again.
+        labelled = left.drop("label").join(labels, "id", "left").select("bucket", "id", "sig", F.coalesce("label", "id").alias("label"))
         open_buckets = (
             labelled.groupBy("bucket")
             .agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("n"))
             .where("low < high")
             .select("bucket", F.ceil(F.col("n") / SLICE_MEMBERS).cast("int").alias("slices"))
         )
-        sliced = saved(join_spread(labelled, open_buckets, "bucket", "id"), "members")
+        sliced = saved(join_spread(labelled, saved(open_buckets, "open-buckets"), "bucket", "id", hot=hot), "members")
         left = sliced.drop("slices")
         if left.isEmpty():
             return labels

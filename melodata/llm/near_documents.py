@@ -123,7 +123,7 @@ def near_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
         return join_spread(one, texts.toDF("b", "text_b"), "b", "a").mapInPandas(_alike(percent), "a long, b long")
 
     # One true pair in a hundred thousand at the least similarity has sketches that differ by more.
-    found = connect(saved(members, "members"), _distance, differing_bits(percent / 100 - 0.15), confirm)
+    found = connect(saved(members, "members"), _distance, differing_bits(percent / 100 - 0.15), confirm, rounds=4)
     labels = classes.join(found.withColumnRenamed("id", "first"), "first", "left").select(
         "key", F.coalesce("label", "first").alias("label")
     )
