@@ -73,12 +73,10 @@ def genre_share_of_day(kpis: DataFrame) -> DataFrame:
 
 def genre_day_over_day(kpis: DataFrame) -> DataFrame:
     """Change of each genre's plays against the previous calendar day (0 when absent then)."""
-    today = kpis.where(F.col("date").isNotNull()).select("date", "genre", "listen_count")
-    yesterday = today.select(
-        F.date_add("date", 1).alias("date"), "genre", F.col("listen_count").alias("prev_count")
-    )
-    joined = today.join(yesterday, ["date", "genre"], "left").withColumn(
-        "prev_count", F.coalesce("prev_count", F.lit(0)).cast("bigint")
+    history = Window.partitionBy("genre").orderBy("date")
+    follows = F.lag("date").over(history) == F.date_sub("date", 1)
+    joined = kpis.where(F.col("date").isNotNull()).select(
+        "date", "genre", "listen_count", F.when(follows, F.lag("listen_count").over(history)).otherwise(0).alias("prev_count")
     )
     change = F.col("listen_count") - F.col("prev_count")
     return joined.select(
@@ -94,29 +92,24 @@ def genre_day_over_day(kpis: DataFrame) -> DataFrame:
 def genre_rolling_7day(plays: DataFrame, days: int = 7) -> DataFrame:
     """Trailing seven-day plays and distinct listeners per genre, for each (date, genre) with plays.
 
-    Plays come from daily counts summed over a seven-day range frame. Listeners need
-    no distinct count: each (genre, listener, active day) is credited to the window
-    ends from that day up to six days later, but only until the day before the
-    listener's next active day in the genre, so every window end counts a listener
-    once. The fan-out is therefore at most seven rows per listener-day, and the final
-    aggregate is a plain sum.
+    Plays are read once, as counts by genre, listener and day. Each count is added to the windows that end on that day and up
+    to six days later. A listener needs no distinct count: the latest active day before a window's end stands for
+    the listener there, so a day counts until the day before the listener's next one.
     """
-    dated = plays.where(F.col("date").isNotNull())
-    per_day = dated.groupBy("genre", "date").agg(F.count(F.lit(1)).alias("n"))
-    frame = Window.partitionBy("genre").orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
-    plays_7d = per_day.select("date", "genre", F.sum("n").over(frame).alias("plays_7d"))
-    active = dated.where(F.col("user_id").isNotNull()).select("genre", "user_id", "date").distinct()
+    active = plays.where(F.col("date").isNotNull()).groupBy("genre", "user_id", "date").agg(F.count(F.lit(1)).alias("n"))
     next_day = F.lead("date").over(Window.partitionBy("genre", "user_id").orderBy("date"))
-    last_end = F.least(F.date_add("date", days - 1), F.date_sub(F.coalesce(next_day, F.date_add("date", days)), 1))
-    credited = active.withColumn("last_end", last_end).select(
-        "genre", F.explode(F.sequence(F.col("date"), F.col("last_end"))).alias("date")
-    )
-    listeners_7d = credited.groupBy("date", "genre").agg(F.count(F.lit(1)).alias("listeners_7d"))
-    return plays_7d.join(listeners_7d, ["date", "genre"], "left").select(
-        "date",
-        "genre",
-        "plays_7d",
-        F.coalesce("listeners_7d", F.lit(0)).cast("bigint").alias("listeners_7d"),
+    ends = F.explode(F.sequence(F.col("date"), F.date_add("date", days - 1))).alias("end")
+    credited = active.withColumn("next_day", next_day).select("*", ends)
+    latest = F.col("user_id").isNotNull() & (F.col("next_day").isNull() | (F.col("end") < F.col("next_day")))
+    return (
+        credited.groupBy(F.col("end").alias("date"), "genre")
+        .agg(
+            F.sum("n").alias("plays_7d"),
+            F.count_if(latest).alias("listeners_7d"),
+            F.max(F.col("date") == F.col("end")).alias("has_plays"),
+        )
+        .where("has_plays")
+        .drop("has_plays")
     )
 
 
