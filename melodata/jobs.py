@@ -7,6 +7,7 @@ data to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from melodata.operators import (
     artists,
     catalogue,
     charts,
+    churn,
     concurrency,
     eventtime,
     fans,
@@ -42,6 +44,8 @@ REPUBLISH_CUTOFF = "2024-02-15 00:00:00+00:00"
 BACKFILL_RANGE = ("2024-02-01", "2024-02-07")
 # Plays landed in this half-open span were delivered by mistake.
 WITHDRAWN_SPAN = ("2024-02-11 00:00:00+00:00", "2024-02-26 00:00:00+00:00")
+# Listeners active before this date are scored for their risk of leaving.
+CHURN_CUT_OFF = dt.date(2024, 3, 3)
 # Landing objects live under this prefix and are archived under the second one.
 ARCHIVE_SOURCE_PREFIX = "data/"
 ARCHIVE_DESTINATION_PREFIX = "archive/"
@@ -521,6 +525,13 @@ def taste_clusters_job(spark: SparkSession, root: str) -> DataFrame:
     return _fit(spark, "taste_clusters", lambda d: learning.listener_taste_clusters(profile, d))
 
 
+def churn_risk_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each active listener's chance of playing nothing in the four weeks from the cut-off date on."""
+    path = posixpath.join(run_folder(spark, "play_days"), "play_days")
+    churn.play_days(tables.read_table(spark, root, tables.LISTENS)).write.parquet(path)
+    return _fit(spark, "churn_risk", lambda d: churn.churn_risk(spark.read.parquet(path), CHURN_CUT_OFF, d))
+
+
 def similar_tracks_job(spark: SparkSession, root: str) -> DataFrame:
     """Per track, the ten tracks with the most similar listener sets (exact Jaccard)."""
     checkpoint_root(spark)
