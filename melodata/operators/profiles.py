@@ -54,14 +54,16 @@ def merge_user_profiles(existing: DataFrame, updates: DataFrame) -> DataFrame:
 def user_profile_history(users: DataFrame) -> DataFrame:
     """Every distinct version of each listener profile with its validity interval.
 
-    Identical versions collapse to their earliest landing; each version is valid
-    until the next version of the same listener lands.
+    Identical versions collapse to their earliest landing; each version is valid until the next version of the same
+    listener lands. Of versions that land in the same instant, the one from the greatest source file comes last, then
+    the one with the smallest values, as in ``latest_user_profiles``; the others are valid for no time.
     """
+    earliest = F.max(F.struct(-F.unix_micros("landed_at"), "source_file"))
     versions = users.where(F.col("user_id").isNotNull()).groupBy("user_id", *PROFILE_VALUES).agg(
-        F.min("landed_at").alias("valid_from")
+        F.min("landed_at").alias("valid_from"), earliest["source_file"].alias("source_file")
     )
     w = Window.partitionBy("user_id").orderBy(
-        "valid_from", *[F.asc_nulls_last(c) for c in PROFILE_VALUES]
+        "valid_from", "source_file", *[F.desc_nulls_first(c) for c in PROFILE_VALUES]
     )
     return versions.withColumn("valid_to", F.lead("valid_from").over(w)).select(
         "user_id",
