@@ -24,7 +24,8 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """(key, slices) of the at most ``HOT_SHARE`` keys that hold over one in ``HOT_SHARE`` rows."""
     total = rows.count()
     counts = rows.groupBy(key).count().where(F.col("count") * HOT_SHARE > total)
-    slices = F.ceil(F.col("count") * F.lit(HOT_SHARE) / F.lit(max(total, 1))).cast("int")
+    # A key has no more slices than rows, which matters in small tables.
+    slices = F.least("count", F.ceil(F.col("count") * F.lit(HOT_SHARE) / F.lit(max(total, 1)))).cast("int")
     return saved(counts.where(F.col(key).isNotNull()).select(key, slices.alias("_slices")), "hot-keys")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from melodata.llm.joins import join_spread, saved
@@ -31,30 +31,35 @@ RULES_VERSION = "1"
 LEDGER = "blob binary, spans array<struct<start:int,kind:int,end:int>>, rules string"
 
 
-def rule_spans(text: Column, rule: Rule, number: int) -> Column:
-    """(start, kind, end) of each match in code points, leftmost first and without overlaps."""
+def rule_matches(text: Column, rule: Rule, number: int) -> Column:
+    """Each match in its order: the code points since the last one, its length, and that of the group with a least length."""
     pattern = F.lit(rule.pattern)
-    found = F.struct(
-        F.transform(F.split(text, rule.pattern, -1), F.char_length).alias("gaps"),
-        F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.char_length).alias("matches"),
-        F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.char_length).alias("values"),
+    parts = F.arrays_zip(
+        F.split(text, rule.pattern, -1).alias("gap"),
+        F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
+        F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
     )
-    none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
 
-    def place(of: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    def measured(part: Column, k: Column) -> Column:
+        sizes = [F.char_length(part[i]).alias(i) for i in ("gap", "match", "value")]
+        return F.struct(F.lit(number).alias("kind"), k.alias("k"), *sizes, F.lit(rule.least).alias("least"))
+
+    # What follows the last match has no match of its own and is left out later.
+    return F.when(text.rlike(rule.pattern), F.transform(parts, measured))
 
-        def step(state: Column, k: Column) -> Column:
-            begin = state["at"] + of["gaps"][k]
-            end = begin + of["matches"][k]
-            span = F.struct(begin.alias("start"), F.lit(number).alias("kind"), end.alias("end"))
-            spans = F.when(of["values"][k] >= rule.least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-            return F.struct(end.alias("at"), spans.alias("spans"))
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(of["matches"]) - 1), start, step, lambda state: state["spans"])
+def text_spans(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """(blob, spans) of the texts (blob, text) with secrets: (start, kind, end) in code points, leftmost first for each kind.
 
-    # A one-element array computes the matches once for all steps.
-    return F.when(text.rlike(rule.pattern), F.transform(F.array(found), place)[0]).otherwise(none)
+    Matches are placed by running sums over their lengths, so the time grows in proportion to the matches of a text. Texts
+    may be repeated.
+    """
+    found = [F.coalesce(rule_matches(F.col("text"), rule, k), F.array()) for k, rule in enumerate(rules)]
+    matches = texts.withColumn("row", F.monotonically_increasing_id()).select("blob", "row", F.inline(F.concat(*found))).where("match IS NOT NULL")
+    so_far = Window.partitionBy("blob", "row", "kind").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    placed = matches.withColumn("end", F.sum(F.col("gap") + F.col("match")).over(so_far).cast("int")).where("value >= least")
+    span = F.struct((F.col("end") - F.col("match")).alias("start"), "kind", "end")
+    return placed.groupBy("blob").agg(F.sort_array(F.collect_set(span)).alias("spans"))
 
 
 def scan_new(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, rules_version: str = RULES_VERSION) -> DataFrame:
@@ -74,8 +79,9 @@ def scan_new(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES,
     chosen = saved(unseen, "unseen")
     # A content without any path is addressed by NULL.
     texts = versions.join(chosen, versions["path"].eqNullSafe(chosen["path"]) & (versions["blob"] == chosen["blob"])).select(versions["blob"], "text")
-    spans = F.sort_array(F.concat(*(rule_spans(F.col("text"), rule, k) for k, rule in enumerate(rules))))
-    texts.select("blob", spans.alias("spans"), F.lit(rules_version).alias("rules")).write.mode("append").parquet(ledger)
+    scanned = chosen.select("blob").join(text_spans(texts, rules), "blob", "left")
+    none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
+    scanned.select("blob", F.coalesce("spans", none).alias("spans"), F.lit(rules_version).alias("rules")).write.mode("append").parquet(ledger)
     return spark.read.schema(LEDGER).parquet(ledger).where(F.col("rules") == rules_version)
 
 
