@@ -1,23 +1,10 @@
-"""Run audits: row counts per stage and the schema of every stage and sink table."""
+"""The schema of every stage and sink table."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-def row_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per stage with its row count, as a single union of global counts."""
-    frames = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("stage"), "row_count")
-        for name, df in stages.items()
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
 
 
 def schema_audit(spark: SparkSession, stages: Mapping[str, DataFrame]) -> DataFrame:

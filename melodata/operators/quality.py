@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from melodata.functions import (
@@ -72,15 +72,16 @@ def orphan_track_listens(listens: DataFrame, songs: DataFrame) -> DataFrame:
 def unknown_listener_plays(listens: DataFrame, users: DataFrame) -> DataFrame:
     """Per listen date: plays, plays with a NULL listener and plays by ids absent from users."""
     known = users.select("user_id").distinct().withColumn("known", F.lit(True))
-    flagged = listens.select("user_id", listen_date(F.col("listen_time")).alias("date")).join(
-        known, "user_id", "left"
-    )
-    return flagged.groupBy("date").agg(
-        F.count(F.lit(1)).alias("n_plays"),
-        F.count(F.when(F.col("user_id").isNull(), 1)).alias("n_null_user"),
-        F.count(F.when(F.col("user_id").isNotNull() & F.col("known").isNull(), 1)).alias(
-            "n_unknown_user"
-        ),
+    # Counted per listener first, as the plays without a listener would all meet in one task of the join.
+    counts = listens.groupBy("user_id", listen_date(F.col("listen_time")).alias("date")).agg(F.count(F.lit(1)).alias("n"))
+
+    def plays(which: Column) -> Column:
+        return F.sum(F.when(which, F.col("n")).otherwise(0))
+
+    return counts.join(known, "user_id", "left").groupBy("date").agg(
+        F.sum("n").alias("n_plays"),
+        plays(F.col("user_id").isNull()).alias("n_null_user"),
+        plays(F.col("user_id").isNotNull() & F.col("known").isNull()).alias("n_unknown_user"),
     )
 
 

@@ -34,10 +34,6 @@ def top_k_per_group(
     )
 
 
-def rank_cutoff(df: DataFrame, k: int, rank_col: str = "rank") -> DataFrame:
-    return df.where(F.col(rank_col) <= F.lit(k))
-
-
 def top_songs(plays: DataFrame, k: int = TOP_SONGS_K) -> DataFrame:
     """Report 2: the k most played tracks per date and genre, ties to the smaller track_id."""
     counts = track_daily_counts(plays)

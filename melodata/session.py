@@ -8,18 +8,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings that suit these jobs at any scale: adaptive execution re-plans joins and
-# shuffle partition counts from runtime sizes and splits skewed join partitions
-# (one chart-topping track can hold a tenth of all plays).
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-}
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
