@@ -183,3 +183,23 @@ def test_landing_folder_to_reports_and_archive(spark, tmp_path):
     # The latest catalogue file stays; the empty users file is not accepted and goes with the rest.
     assert (root / "data/songs/_s.csv").exists() and (root / "archive/users/u.csv").exists()
     assert (root / "archive/streams/dt=2024-02-01/a.csv").exists() and not (root / "data/streams/dt=2024-02-01/a.csv").exists()
+
+
+def _landed_without_known_tracks(spark):
+    """Landing objects made up for the test, whose only play is of a track that the catalogue lacks."""
+    files = [
+        ("data/users/u.csv", "users", "user_id\n1\n"),
+        ("data/songs/s.csv", "songs", "track_id,track_genre,duration_ms\nt,pop,60000\n"),
+        ("data/streams/a.csv", "streams", "user_id,track_id,listen_time\n1,other,2024-02-01 10:00:00\n"),
+    ]
+    rows = [(p, d, dt.datetime(2024, 2, 2), len(b), bytearray(b.encode())) for p, d, b in files]
+    return spark.createDataFrame(rows, "path string, dataset string, landed_at timestamp, n_bytes bigint, body binary")
+
+
+def test_landed_plays_of_unknown_tracks_only(spark, tmp_path):
+    landed = _landed_without_known_tracks(spark)
+    assert ingest.landing_to_reports_run(spark, landed, str(tmp_path)).collect() == []
+    audit = spark.read.parquet(str(tmp_path / "reports" / daily.AUDIT_TABLE))
+    assert {r["stage"]: r["row_count"] for r in audit.collect()} == {
+        "users": 1, "songs": 1, "streams": 1, "plays": 0, "genre_kpis": 0, "top_songs": 0, "top_genres": 0
+    }
