@@ -103,5 +103,6 @@ def secrets_report(spark: SparkSession, root: str) -> DataFrame:
     found = find_secrets(spark.read.parquet(f"{root}/documents.parquet"), run_folder(spark, "secrets-ledger"))
     kinds = F.array(*(F.lit(r.kind) for r in RULES))
     text = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{r.kind}") for k, r in enumerate(RULES)]
+    found_kinds = F.col("spans.kind")
+    counts = [(F.size("spans") - F.size(F.array_remove(found_kinds, k))).cast("long").alias(f"n_{r.kind}") for k, r in enumerate(RULES)]
     return found.select("doc_id", *counts, F.sha2(text, 256).alias("base_sha256"), text.alias("spans"))
