@@ -203,3 +203,17 @@ def test_landed_plays_of_unknown_tracks_only(spark, tmp_path):
     assert {r["stage"]: r["row_count"] for r in audit.collect()} == {
         "users": 1, "songs": 1, "streams": 1, "plays": 0, "genre_kpis": 0, "top_songs": 0, "top_genres": 0
     }
+
+
+def test_files_of_unknown_tracks_are_archived(spark, tmp_path):
+    landed, root, out = _landed_without_known_tracks(spark), tmp_path / "area", str(tmp_path / "out")
+    for r in landed.collect():
+        path = root / r["path"]
+        path.parent.mkdir(parents=True)
+        path.write_bytes(r["body"])
+    assert ingest.publish_landed(spark, landed, out)
+    listing = landed.select("path", "dataset", "landed_at")
+    report = ingest.archive_landed(spark, listing, archive.filesystem_uri(str(root)), out, "data/", "archive/").collect()
+    assert {r["source"]: r["status"] for r in report} == {
+        "data/users/u.csv": "kept", "data/songs/s.csv": "kept", "data/streams/a.csv": "moved"
+    }
