@@ -1,8 +1,14 @@
-"""How rows are shared out among tasks."""
+"""How rows are shared out among tasks, and what written tables leave on disk."""
 
 from __future__ import annotations
 
-from melodata.session import TASK_SHARES
+import time
+from pathlib import Path
+
+from pyspark.sql import functions as F
+
+from melodata.llm.joins import saved
+from melodata.session import DROP_SHUFFLES, TASK_SHARES, shuffles_dropped
 from melodata.sources import tables
 
 
@@ -19,3 +25,31 @@ def test_sizes_set_by_the_session_stay(spark, sf001):
         session.conf.set(key, size)
     tables.read_listens(session, sf001)
     assert {key: session.conf.get(key) for key in TASK_SHARES} == own
+
+
+def _shuffle_files(folder):
+    return {path.name for path in folder.rglob("shuffle_*.data")}
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    disks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    folders = [Path(x) for x in disks]
+    before = set().union(*map(_shuffle_files, folders))
+    rows = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    table = saved(rows, "counts")
+    left = None
+    for _ in range(50):  # Spark removes the files shortly after the query's end
+        left = set().union(*map(_shuffle_files, folders)) - before
+        if not left:
+            break
+        time.sleep(0.1)
+    assert not left and table.count() == 7
+
+
+def test_setting_for_shuffle_files_is_put_back(spark):
+    session = spark.newSession()
+    for own in ("false", "true"):
+        session.conf.set(DROP_SHUFFLES, own)
+        with shuffles_dropped(session):
+            assert session.conf.get(DROP_SHUFFLES) == "true"
+        assert session.conf.get(DROP_SHUFFLES) == own
