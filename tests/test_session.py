@@ -53,3 +53,14 @@ def test_setting_for_shuffle_files_is_put_back(spark):
         with shuffles_dropped(session):
             assert session.conf.get(DROP_SHUFFLES) == "true"
         assert session.conf.get(DROP_SHUFFLES) == own
+
+
+def test_rows_of_one_row_group_are_dealt_over_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 100, raising=False)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    session.range(5000).selectExpr("id AS user_id", "'t' AS track_id").coalesce(1).write.parquet(f"{tmp_path}/listens.parquet")
+    plays = tables.read_listens(session, str(tmp_path))
+    sizes = plays.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    assert sizes[0] == 5000 and sizes[1] < 200
+    assert plays.select("user_id").distinct().count() == 5000
