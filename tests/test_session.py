@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from melodata.llm.joins import saved
+from melodata.operators.plays import build_plays
 from melodata.session import DROP_SHUFFLES, TASK_SHARES, shuffles_dropped
 from melodata.sources import tables
 
@@ -64,3 +65,16 @@ def test_rows_of_one_row_group_are_dealt_over_tasks(spark, tmp_path, monkeypatch
     sizes = plays.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
     assert sizes[0] == 5000 and sizes[1] < 200
     assert plays.select("user_id").distinct().count() == 5000
+
+
+def test_plays_of_a_hit_track_are_joined_in_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large catalogue
+    rows = 4_000_000
+    track = "if(id % 20 > 0, 'hit', concat('t', id % 1000)) AS track_id"
+    session.range(rows).selectExpr("xxhash64(id) AS user_id", track, "'2024-01-01 10:00:00' AS listen_time").write.parquet(f"{tmp_path}/listens.parquet")
+    songs = session.range(1000).selectExpr("if(id = 1, 'hit', concat('t', id)) AS track_id", "'pop' AS track_genre", "'1000' AS duration_ms")
+    plays = build_plays(tables.read_listens(session, str(tmp_path)), songs)
+    sizes = plays.groupBy(F.spark_partition_id()).agg(F.count("user_id").alias("n"))
+    total, most = sizes.agg(F.sum("n"), F.max("n")).first()
+    assert total == rows and most < rows * 2 / 3
