@@ -1,48 +1,36 @@
-"""Tracks with similar listener sets: exact Jaccard top-k by a blocked sparse product.
+"""Tracks with similar listener sets: exact Jaccard top-k from the tracks that share listeners.
 
-The intersections |A n B| of all track pairs are the entries of M^T M for the binary
-listener x track matrix M. The product is computed in blocks:
+Two tracks are similar only if someone heard both, so the work follows the listeners: each track is sent the lists of
+tracks that its listeners heard, and counts how often every other track stands in them. That grows with the tracks that
+listeners have in common and not with the square of the catalogue.
 
-* tracks are hashed into track blocks small enough that the dense count matrix of
-  one block pair fits in a task;
-* listeners are hashed into listener blocks small enough that one cell
-  (track block, listener block) of M fits in a task, so even a track heard by a
-  third of all listeners is split over many tasks.
-
-Task (I, J, K) multiplies cell (I, K) by cell (J, K). Each cell is sent to one task
-per track block, a replication by the number of track blocks and nothing larger.
-Inside a task, the track pairs of each listener exist only in bounded chunks that
-are summed into the count block at once; no pair becomes a Spark row there.
-
-With one listener block a task holds whole listener sets: it finishes the Jaccard
-values and keeps the top k per track for each side, and the merge of those short
-lists is exact because the order (similarity, then track id) is total. With several
-listener blocks the tasks emit their nonzero partial counts, which are summed per
-track pair before the Jaccard values and the top k.
+A track travels as one number that holds its place in the order of ids and the size of its listener set, so the Jaccard index
+follows from the counts without another join. Long lists are cut into blocks, and a track with many listeners counts
+different other tracks in different tasks.
 """
 
 from __future__ import annotations
 
 import math
+import posixpath
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from melodata.operators.ranking import top_k_per_group
+from melodata.operators.ranking import numbered, top_k_per_group
+from melodata.session import run_folder
 
 SIMILAR_K = 10
-# Tracks per track block; one block pair's counts are a dense matrix of this side.
+# Most tracks in one block of a listener's list.
 TRACKS_PER_BLOCK = 2048
-# Distinct (track, listener) rows per cell of the listener x track matrix.
-ROWS_PER_CELL = 2_000_000
-# Listener-level track pairs formed at once inside a task before they are counted.
+# Listeners of a track for which one task counts the other tracks.
+ROWS_PER_CELL = 100_000
+# Listed tracks that a task counts.
+TRACKS_PER_TASK = 4_000_000
+# Listener-level track pairs formed at once before they are counted.
 PAIRS_PER_CHUNK = 8_000_000
 
-_TOP_SCHEMA = "track_id string, other_track_id string, similarity double"
-_PARTIAL_SCHEMA = "track_id string, other_track_id string, shared long"
-
 
 def listener_sets(listens: DataFrame) -> DataFrame:
     """Distinct (track_id, user_id) of listens rows where both are present."""
@@ -53,10 +41,6 @@ def listener_sets(listens: DataFrame) -> DataFrame:
     )
 
 
-def _codes(values: pd.Series, categories: np.ndarray) -> np.ndarray:
-    return pd.Categorical(values, categories=categories).codes.astype(np.int64)
-
-
 def cooccurrence_counts(
     left_user: np.ndarray,
     left_track: np.ndarray,
@@ -98,74 +82,6 @@ def cooccurrence_counts(
     return counts.reshape(n_left, n_right)
 
 
-def _top_rows(sim: np.ndarray, ids: np.ndarray, others: np.ndarray, k: int) -> pd.DataFrame:
-    """Top k positive entries per row; ties keep the lower column, i.e. the smaller id."""
-    if sim.size == 0:
-        return pd.DataFrame({"track_id": [], "other_track_id": [], "similarity": []})
-    keep = min(k, sim.shape[1])
-    # Entries at least as large as each row's k-th largest value, ties included, are
-    # the only candidates; only those are sorted.
-    kth = np.partition(sim, sim.shape[1] - keep, axis=1)[:, sim.shape[1] - keep]
-    rows, cols = np.nonzero((sim >= kth[:, None]) & (sim > 0))
-    values = sim[rows, cols]
-    order = np.lexsort((cols, -values, rows))
-    rows, cols, values = rows[order], cols[order], values[order]
-    first = np.searchsorted(rows, rows, side="left")
-    mask = np.arange(len(rows)) - first < keep
-    return pd.DataFrame(
-        {
-            "track_id": ids[rows[mask]],
-            "other_track_id": others[cols[mask]],
-            "similarity": values[mask],
-        }
-    )
-
-
-def _block(pdf: pd.DataFrame):
-    bi, bj = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
-    left = pdf[pdf["tb"] == bi]
-    right = left if bi == bj else pdf[pdf["tb"] == bj]
-    # Python string order is code point order, which is the binary order of UTF-8.
-    left_ids = np.sort(left["track_id"].unique())
-    right_ids = left_ids if bi == bj else np.sort(right["track_id"].unique())
-    users, _ = pd.factorize(pd.concat([left["user_id"], right["user_id"]], ignore_index=True))
-    lu, ru = users[: len(left)].astype(np.int64), users[len(left) :].astype(np.int64)
-    lt, rt = _codes(left["track_id"], left_ids), _codes(right["track_id"], right_ids)
-    n_users = int(users.max()) + 1 if len(users) else 0
-    shared = cooccurrence_counts(lu, lt, ru, rt, n_users, len(left_ids), len(right_ids))
-    return bi, bj, left_ids, right_ids, lt, rt, shared
-
-
-def _finished_block(k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        bi, bj, left_ids, right_ids, lt, rt, shared = _block(pdf)
-        n_left = np.bincount(lt, minlength=len(left_ids)).astype(np.float64)
-        n_right = np.bincount(rt, minlength=len(right_ids)).astype(np.float64)
-        c = shared.astype(np.float64)
-        sim = c / (n_left[:, None] + n_right[None, :] - c)
-        sim[shared == 0] = -1.0
-        if bi == bj:
-            np.fill_diagonal(sim, -1.0)
-        parts = [_top_rows(sim, left_ids, right_ids, k)]
-        if bi != bj:
-            parts.append(_top_rows(sim.T, right_ids, left_ids, k))
-        return pd.concat(parts, ignore_index=True)
-
-    return run
-
-
-def _partial_block(pdf: pd.DataFrame) -> pd.DataFrame:
-    bi, bj, left_ids, right_ids, _, _, shared = _block(pdf)
-    if bi == bj:
-        np.fill_diagonal(shared, 0)
-    i, j = np.nonzero(shared)
-    c = shared[i, j]
-    t, o = left_ids[i], right_ids[j]
-    if bi != bj:
-        t, o, c = np.concatenate([t, o]), np.concatenate([o, t]), np.concatenate([c, c])
-    return pd.DataFrame({"track_id": t, "other_track_id": o, "shared": c})
-
-
 def similar_tracks(
     listens: DataFrame,
     k: int = SIMILAR_K,
@@ -176,59 +92,55 @@ def similar_tracks(
 
     Only pairs sharing at least one listener qualify; ties go to the smaller other
     track id in binary order. Returns track_id, rank, other_track_id, similarity.
-    The distinct (track, listener) table is checkpointed once, since its sizes
-    choose the block counts and the product reads it again.
+    The distinct (track, listener) table is written once, as several steps read it.
     """
     spark = listens.sparkSession
-    pairs = listener_sets(listens).checkpoint(eager=True)
-    n_tracks = pairs.select(F.count_distinct("track_id")).first()[0]
-    track_blocks = max(1, math.ceil(n_tracks / tracks_per_block))
-    pairs = pairs.withColumn("tb", F.pmod(F.xxhash64("track_id"), F.lit(track_blocks)).cast("int"))
-    # One row per track block: the largest column of cells decides the listener blocks.
-    largest = pairs.groupBy("tb").count().agg(F.max("count")).first()[0] or 0
-    user_blocks = max(1, math.ceil(largest / rows_per_cell))
-    cells = pairs.withColumn("ub", F.pmod(F.xxhash64("user_id"), F.lit(user_blocks)).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.lit(track_blocks - 1)))
-    routed = cells.select("*", other.alias("other")).select(
-        F.least("tb", "other").alias("bi"),
-        F.greatest("tb", "other").alias("bj"),
-        "ub",
-        "tb",
-        "track_id",
-        "user_id",
+    folder = run_folder(spark, "similar_tracks")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(posixpath.join(folder, name))
+        return spark.read.schema(df.schema).parquet(posixpath.join(folder, name))
+
+    sets = written(listener_sets(listens), "sets")
+    sizes = sets.groupBy("track_id").agg(F.count(F.lit(1)).alias("n"))
+    ids = numbered(sets.select("track_id"), posixpath.join(folder, "ids"))
+    tracks = written(
+        ids.join(sizes, "track_id").select("track_id", F.shiftleft("n", 32).bitwiseOR(F.col("number").cast("long")).alias("track")), "tracks"
+    )
+    heard = written(sets.join(tracks, "track_id").select("user_id", "track"), "heard")
+
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy("track"))
+    blocks = (
+        heard.withColumn("block", F.floor((place - 1) / tracks_per_block))
+        .groupBy("user_id", "block")
+        .agg(F.collect_list("track").alias("others"))
+    )
+    listed = heard.groupBy("user_id").count().agg(F.sum(F.col("count") * F.col("count"))).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(listed / TRACKS_PER_TASK))
+
+    slices = F.ceil(F.shiftright("track", 32) / rows_per_cell)
+    # Only the slices that a list has tracks for, so a list is never sent more often than it has tracks.
+    filled = F.array_distinct(F.transform("others", lambda x: F.pmod(x, slices)))
+    part = F.when(slices == 1, F.col("others")).otherwise(F.filter("others", lambda x: F.pmod(x, slices) == F.col("slice")))
+    shared = (
+        heard.join(blocks.drop("block"), "user_id")
+        .withColumn("slice", F.explode(F.when(slices == 1, F.array(F.lit(0).cast("long"))).otherwise(filled)))
+        .select("track", "slice", part.alias("others"))
+        .repartition(tasks, "track", "slice")
+        .select("track", "slice", F.explode("others").alias("other"))
+        .where("track != other")
+        .groupBy("track", "slice", "other")
+        .agg(F.count(F.lit(1)).alias("shared"))
     )
-    n_tasks = track_blocks * (track_blocks + 1) // 2 * user_blocks
-    slots = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    either = F.shiftright("track", 32) + F.shiftright("other", 32) - F.col("shared")
+    candidates = shared.select(
+        "track", "other", (F.col("shared").cast("double") / either.cast("double")).alias("similarity")
     )
-    routed = routed.repartition(min(n_tasks, slots), "bi", "bj", "ub")
-    grouped = routed.groupBy("bi", "bj", "ub")
-    order = [F.desc("similarity"), F.asc("other_track_id")]
-    if user_blocks == 1:
-        candidates = grouped.applyInPandas(_finished_block(k), _TOP_SCHEMA)
-    else:
-        shared = (
-            grouped.applyInPandas(_partial_block, _PARTIAL_SCHEMA)
-            .groupBy("track_id", "other_track_id")
-            .agg(F.sum("shared").alias("shared"))
-        )
-        sizes = pairs.groupBy("track_id").agg(F.count(F.lit(1)).alias("n"))
-        mine = sizes.withColumnRenamed("n", "n_track")
-        theirs = sizes.select(F.col("track_id").alias("other_track_id"), F.col("n").alias("n_other"))
-        candidates = (
-            shared.join(mine, "track_id")
-            .join(theirs, "other_track_id")
-            .select(
-                "track_id",
-                "other_track_id",
-                (
-                    F.col("shared").cast("double")
-                    / (F.col("n_track") + F.col("n_other") - F.col("shared")).cast("double")
-                ).alias("similarity"),
-            )
-        )
-    ranked = top_k_per_group(candidates, ["track_id"], order, k)
-    return ranked.select("track_id", "rank", "other_track_id", "similarity")
+    # Places follow the order of ids.
+    order = [F.desc("similarity"), F.col("other").bitwiseAND(F.lit((1 << 32) - 1))]
+    ranked = top_k_per_group(candidates, ["track"], order, k)
+    others = tracks.select(F.col("track_id").alias("other_track_id"), F.col("track").alias("other"))
+    return ranked.join(tracks, "track").join(others, "other").select("track_id", "rank", "other_track_id", "similarity")
 
 
 # Brute-force statement of the same result for DuckDB over a table named listens:

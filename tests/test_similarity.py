@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -88,3 +89,18 @@ def test_similar_tracks_on_built_rows(spark):
     for tracks_per_block, rows_per_cell in ((similarity.TRACKS_PER_BLOCK, similarity.ROWS_PER_CELL), (4, 10)):
         got = similarity.similar_tracks(listens, tracks_per_block=tracks_per_block, rows_per_cell=rows_per_cell)
         assert_same_rows(got, want, digits=12)
+
+
+def test_little_is_shuffled_for_tracks_with_few_common_listeners(spark):
+    # Made-up listens: 3000 pairs of tracks, each with two listeners of its own.
+    rows = spark.range(12_000).selectExpr("id div 2 AS user_id", "concat('t', id div 4 * 2 + id % 2) AS track_id")
+    disks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def files():
+        return {path: path.stat().st_size for disk in disks for path in Path(disk).rglob("shuffle_*.data")}
+
+    before = files()
+    found = similarity.similar_tracks(rows, tracks_per_block=60).collect()
+    shuffled = sum(size for path, size in files().items() if path not in before)
+    assert len(found) == 6000 and {r.similarity for r in found} == {1.0}
+    assert shuffled < 3_000_000
